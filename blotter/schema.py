@@ -6,7 +6,14 @@ arguments; this module supplies them for the complaint records.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from blotter.functions import rules
 
@@ -97,6 +104,22 @@ def complaint_rules(
     return out
 
 
+def clean_schema() -> StructType:
+    """Types of the clean table: each column's rule decides its type."""
+    types = {
+        "bigint": LongType(),
+        "double": DoubleType(),
+        "date": DateType(),
+        "string": StringType(),
+    }
+    return StructType(
+        [StructField(c, types[r.type_name], True) for c, r in complaint_rules().items()]
+    )
+
+
+CLEAN_SCHEMA = clean_schema()
+
+
 def checked_columns() -> tuple[str, ...]:
     """Columns whose rule can mark a value invalid."""
     return tuple(c for c, r in complaint_rules().items() if r.check is not None)
