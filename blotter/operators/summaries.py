@@ -141,19 +141,19 @@ def previous_period(
 
     ``prev`` is 0 where the earlier period has no row and NULL at
     ``first_period``; ``change`` is the relative change, NULL when ``prev`` is
-    NULL or 0. Joins on ``period - 1`` so that a gap year counts as 0, which a
-    row-offset window would not do.
+    NULL or 0. The previous row of the group counts only if it is exactly one
+    period earlier, so a gap counts as 0. The window is partitioned by the
+    group and holds one row per period, on already aggregated counts.
     """
-    earlier = counts.select(
-        *group, (F.col(period) + 1).alias(period), F.col(n).alias("_prev")
-    )
-    joined = counts.join(earlier, [*group, period], "left")
-    prev_col = F.coalesce(F.col("_prev"), F.lit(0)).cast("bigint")
+    w = Window.partitionBy(*group).orderBy(period)
+    earlier = F.lag(F.col(period)).over(w)
+    prev_col = F.when(earlier == F.col(period) - 1, F.lag(F.col(n)).over(w)).otherwise(F.lit(0))
+    prev_col = prev_col.cast("bigint")
     if first_period is not None:
         prev_col = F.when(F.col(period) != F.lit(first_period), prev_col)
-    joined = joined.withColumn(prev, prev_col)
+    out = counts.withColumn(prev, prev_col)
     ratio = (F.col(n) - F.col(prev)).cast("double") / F.col(prev).cast("double")
-    return joined.select(
+    return out.select(
         *group,
         period,
         n,

@@ -22,7 +22,7 @@ from blotter import schema
 from blotter.operators import sketches, summaries
 from blotter.plans import sqltext as q
 from blotter.plans.cleaning import clean_frame
-from blotter.session import run_dir
+from blotter.session import materialize, run_dir
 from blotter.sources import files
 
 YEARS = tuple(range(schema.FIRST_YEAR, schema.LAST_YEAR + 1))
@@ -528,7 +528,9 @@ def report_delay_quantiles(spark: SparkSession, root: str, clean: DataFrame | No
 
 def rolling_7day_counts(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Daily counts over the whole report span (gaps as 0) with a trailing 7-day total."""
-    daily = summaries.count_by(_dated(spark, root, clean), {"day": "day"})
+    # The daily series (one row per day) is stored once; the calendar span and
+    # the shifted sums both read it instead of scanning the complaints again.
+    daily = materialize(summaries.count_by(_dated(spark, root, clean), {"day": "day"}))
     filled = summaries.fill_days(daily)
     return summaries.trailing_sum(filled, 7, out="n_7d")
 
