@@ -13,6 +13,7 @@ case-folded: a single space is a value, and it is judged by the column's rule.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import Callable
 
 from pyspark.sql import Column
@@ -31,7 +32,6 @@ COORDINATE_PATTERN = (
     r"^\([-+]?[0-9]{1,2}\.[0-9]+,[ \t\n\x0B\f\r]*[-+]?[0-9]{1,3}\.[0-9]+\)\z"
 )
 DATE_SHAPE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
-DATE_FORMAT = "MM/dd/yyyy"
 TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # Head counts written with thousands separators, e.g. 3,204,518.
 GROUPED_INTEGER_PATTERN = r"^[0-9]{1,3}(,[0-9]{3})*\z"
@@ -106,6 +106,17 @@ class Rule:
         )
 
 
+@lru_cache(maxsize=4096)
+def cell(rule: Rule, column: str, form: str) -> Column:
+    """``rule.<form>(col(column))``, built once per process and reused.
+
+    Building a rule's expression tree takes one JVM call per node, about a
+    second for a whole complaint row; the trees are immutable, so every job
+    shares them.
+    """
+    return getattr(rule, form)(F.col(column))
+
+
 def _integer_check(c: Column) -> Column:
     # The pattern rejects '+5', ' 12' and '1e3' that a cast would accept;
     # the cast rejects values that overflow a signed 64-bit integer.
@@ -137,19 +148,57 @@ def coordinate() -> Rule:
     return Rule("coordinate", check=lambda c: c.rlike(COORDINATE_PATTERN))
 
 
+def _date_parts(c: Column) -> tuple[Column, Column, Column]:
+    return (
+        F.substring(c, 7, 4).try_cast("int"),
+        F.substring(c, 1, 2).try_cast("int"),
+        F.substring(c, 4, 2).try_cast("int"),
+    )
+
+
+def _days_in_month(y: Column, m: Column) -> Column:
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    return (
+        F.when(m == 2, F.when(leap, 29).otherwise(28))
+        .when(m.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+
+
+def is_calendar_date(c: Column) -> Column:
+    """Zero-padded MM/dd/yyyy naming a real calendar date.
+
+    Checked with arithmetic on the three fields rather than a date parser,
+    which costs several times more per cell.
+    """
+    y, m, d = _date_parts(c)
+    return (
+        c.rlike(DATE_SHAPE_PATTERN)
+        & y.between(1, 9999)
+        & m.between(1, 12)
+        & d.between(1, _days_in_month(y, m))
+    )
+
+
+def _make_date(c: Column) -> Column:
+    # Only for cells already known to name a real date.
+    return F.make_date(*_date_parts(c))
+
+
 def parse_date(c: Column) -> Column:
-    """Zero-padded MM/dd/yyyy naming a real calendar date, else NULL."""
-    return F.when(c.rlike(DATE_SHAPE_PATTERN), F.try_to_date(c, DATE_FORMAT))
+    """The date a zero-padded MM/dd/yyyy text names, else NULL."""
+    return F.when(is_calendar_date(c), _make_date(c))
 
 
 def date(first_year: int = 2006, last_year: int = 2016) -> Rule:
     """Zero-padded MM/dd/yyyy, a real date, year within the inclusive range."""
 
     def check(c: Column) -> Column:
-        d = parse_date(c)
-        return d.isNotNull() & F.year(d).between(first_year, last_year)
+        year = F.substring(c, 7, 4).try_cast("int")
+        return is_calendar_date(c) & year.between(first_year, last_year)
 
-    return Rule("date", check=check, convert=parse_date, type_name="date")
+    # ``typed`` converts only cells that passed ``check``.
+    return Rule("date", check=check, convert=_make_date, type_name="date")
 
 
 def repair_midnight(c: Column) -> Column:

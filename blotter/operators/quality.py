@@ -15,7 +15,7 @@ from typing import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.rules import Rule, is_missing
+from blotter.functions.rules import Rule, cell, is_missing
 
 
 def _all(conds: Iterable[Column]) -> Column:
@@ -37,23 +37,23 @@ def with_status(
     cols = list(columns) if columns is not None else list(rules)
     out: list[Column] = []
     for c in cols:
-        out += [F.col(c), rules[c].status(F.col(c)).alias(c + suffix)]
+        out += [F.col(c), cell(rules[c], c, "status").alias(c + suffix)]
     return df.select(*out)
 
 
 def mark(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """Marker form of every ruled column: the repaired text, 'null' or 'invalid'."""
-    return df.select(*[rules[c].marked(F.col(c)).alias(c) for c in rules])
+    return df.select(*[cell(rules[c], c, "marked").alias(c) for c in rules])
 
 
 def is_usable(rules: Mapping[str, Rule], required: Sequence[str]) -> Column:
     """True when every required cell is valid."""
-    return _all(rules[c].is_valid(F.col(c)) for c in required)
+    return _all(cell(rules[c], c, "is_valid") for c in required)
 
 
 def typed(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """Typed value of each valid cell; missing and invalid cells become NULL."""
-    return df.select(*[rules[c].typed(F.col(c)).alias(c) for c in rules])
+    return df.select(*[cell(rules[c], c, "typed").alias(c) for c in rules])
 
 
 def clean(
@@ -79,7 +79,7 @@ def rejected(
     failing = F.array_compact(
         F.array(
             *[
-                F.when(~rules[c].is_valid(F.col(c)), F.lit(c))
+                F.when(~cell(rules[c], c, "is_valid"), F.lit(c))
                 for c in sorted(required)
             ]
         )
@@ -93,7 +93,7 @@ def _profile_aggs(rules: Mapping[str, Rule]) -> list[Column]:
     aggs: list[Column] = []
     for i, (c, r) in enumerate(rules.items()):
         aggs.append(F.count_if(is_missing(F.col(c))).alias(f"_m{i}"))
-        aggs.append(F.count_if(r.is_invalid(F.col(c))).alias(f"_i{i}"))
+        aggs.append(F.count_if(cell(r, c, "is_invalid")).alias(f"_i{i}"))
     return aggs
 
 
@@ -141,7 +141,7 @@ def invalid_values(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     cells = F.array(
         *[
             F.when(
-                r.is_invalid(F.col(c)),
+                cell(r, c, "is_invalid"),
                 F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")),
             )
             for c, r in rules.items()

@@ -18,7 +18,13 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def get_session(
     app_name: str = "blotter", master: str | None = None, **conf: str
 ) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A session with adaptive execution on and the web UI off.
+
+    ``spark.sql.codegen.hugeMethodLimit`` is lowered to the JVM's JIT limit
+    (8000 bytes of bytecode): the cleaning projections check all 24 columns
+    in one stage, and a fused method above that limit would run interpreted.
+    Past the limit Spark generates smaller, compiled methods instead.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -29,6 +35,7 @@ def get_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     defaults.update(conf)
     for k, v in defaults.items():
