@@ -54,6 +54,8 @@ CLEAN_REPORTS = {
     "year_over_year_by_borough": reports.year_over_year_by_borough,
     "approx_distinct_numbers_by_precinct": reports.approx_distinct_numbers_by_precinct,
     "approx_top_offenses": reports.approx_top_offenses,
+    "precinct_borough_conflicts": reports.precinct_borough_conflicts,
+    "borough_month_counts": reports.borough_month_counts,
     "align_income": relations.align_income,
     "pearson_income": relations.pearson_income,
     "regress_counts_on_income": relations.regress_counts_on_income,

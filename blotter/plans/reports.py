@@ -595,3 +595,44 @@ def approx_top_offenses(spark: SparkSession, root: str, clean: DataFrame | None
         counters=FREQUENT_COUNTERS,
         value_name="offense",
     )
+
+
+# ---------------------------------------------------------------- further checks and series
+
+
+def precinct_borough_conflicts(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
+    """Precincts recorded under more than one valid borough.
+
+    Precincts nest in boroughs, so a precinct with two boroughs points at a
+    miscoded borough or precinct. Counts per (precinct, borough) first, so each
+    precinct's list holds its distinct boroughs only.
+    """
+    df = _clean(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
+    pairs = summaries.count_by(df, {"precinct": "ADDR_PCT_CD", "borough": "BORO_NM"})
+    per_precinct = pairs.groupBy("precinct").agg(
+        F.count(F.lit(1)).alias("n_boroughs"),
+        F.sum("n").cast("bigint").alias("n"),
+        F.sort_array(F.collect_list("borough")).alias("boroughs"),
+    )
+    return per_precinct.filter(F.col("n_boroughs") >= 2)
+
+
+PRECINCT_BOROUGH_CONFLICTS_SQL = with_clean(
+    """SELECT ADDR_PCT_CD AS precinct, CAST(count(DISTINCT BORO_NM) AS BIGINT) AS n_boroughs,
+       CAST(count(*) AS BIGINT) AS n, list_sort(list(DISTINCT BORO_NM)) AS boroughs
+FROM clean WHERE BORO_NM IS NOT NULL GROUP BY 1 HAVING count(DISTINCT BORO_NM) >= 2"""
+)
+
+
+def borough_month_counts(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
+    """Long-form clean complaint counts per valid borough, report year and month; no zero rows."""
+    dated = _dated(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
+    return summaries.count_by(
+        dated, {"borough": "BORO_NM", "year": "year", "month": "month"}
+    )
+
+
+BOROUGH_MONTH_COUNTS_SQL = with_clean(
+    f"""SELECT BORO_NM AS borough, year, month, CAST(count(*) AS BIGINT) AS n
+FROM {DATED} WHERE BORO_NM IS NOT NULL GROUP BY 1, 2, 3"""
+)
