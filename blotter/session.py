@@ -71,12 +71,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/blotter/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate result to the shared checkpoint folder and
-    continue from it.
-
-    For aggregated results that later steps read more than once: the source
-    is scanned once, and the stored copy survives the loss of an executor.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Store a small intermediate result in the shared folder and continue
+    from the stored copy.
+
+    For aggregated results that later steps read more than once, and for
+    cutting the lineage of iterative jobs: the input is computed once (a plain
+    ``checkpoint()`` of an unpersisted DataFrame computes it twice), and the
+    stored copy survives the loss of an executor.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -63,17 +63,21 @@ def read_table(
     return reader.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, source: str) -> DataFrame:
     """Spread a scan with fewer partitions than the cluster has cores.
 
     Validating a complaint row is CPU work on 24 text cells. A small input
     stored as one Parquet row group is read by a single task, so it is dealt
     round-robin over the cores first. A large input already has more splits
-    than cores and is returned unchanged, with no extra shuffle.
+    than cores and is returned unchanged, with no extra shuffle. ``source``
+    names the input; its split count is planned once per application.
     """
     sc = df.sparkSession.sparkContext
     cores = sc.defaultParallelism
-    if _scan_partitions(sc.applicationId, tuple(df.inputFiles()), df) < cores:
+    key = (sc.applicationId, source)
+    if key not in _SCAN_PARTITIONS:
+        _SCAN_PARTITIONS[key] = df.rdd.getNumPartitions()
+    if _SCAN_PARTITIONS[key] < cores:
         return df.repartition(cores)
     return df
 
@@ -81,18 +85,10 @@ def spread(df: DataFrame) -> DataFrame:
 _SCAN_PARTITIONS: dict = {}
 
 
-def _scan_partitions(app: str, files: tuple, df: DataFrame) -> int:
-    # Planning a scan to count its splits takes a few hundred milliseconds;
-    # the count is kept per application and file list.
-    key = (app, files)
-    if key not in _SCAN_PARTITIONS:
-        _SCAN_PARTITIONS[key] = df.rdd.getNumPartitions()
-    return _SCAN_PARTITIONS[key]
-
-
 def complaints(spark: SparkSession, root: str) -> DataFrame:
     """Raw complaint records: 24 nullable text columns."""
-    return spread(read_table(spark, root, "complaints", RAW_SCHEMA))
+    df = read_table(spark, root, "complaints", RAW_SCHEMA)
+    return spread(df, table_path(root, "complaints"))
 
 
 def borough_income(spark: SparkSession, root: str) -> DataFrame:
