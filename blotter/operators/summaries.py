@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 
 
 def with_calendar(df: DataFrame, date_col: str = "RPT_DT") -> DataFrame:
-    """Add ``year``, ``month`` (int) and ``day`` (the date itself) from a date column."""
+    """Add ``year``, ``month`` (int) and ``day`` (the date itself) from a date column.
+
+    A table stored partitioned by year already has ``year``; it is kept, so a
+    filter on it prunes partitions.
+    """
     d = F.col(date_col)
-    return df.withColumns(
-        {
-            "year": F.year(d).cast("int"),
-            "month": F.month(d).cast("int"),
-            "day": d,
-        }
-    )
+    cols = {"month": F.month(d).cast("int"), "day": d}
+    if "year" not in df.columns:
+        cols = {"year": F.year(d).cast("int"), **cols}
+    return df.withColumns(cols)
 
 
 def count_by(df: DataFrame, keys: Mapping[str, Column | str], n: str = "n") -> DataFrame:

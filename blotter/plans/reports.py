@@ -189,6 +189,9 @@ def daily_counts(df: DataFrame, year: int) -> DataFrame:
     """
     d = F.col("RPT_DT")
     in_year = d.between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
+    if "year" in df.columns:
+        # A year-partitioned table: read only that year's folder.
+        df = df.filter(F.col("year") == F.lit(year))
     return (
         df.filter(in_year)
         .groupBy(d.alias("day"))

@@ -59,3 +59,39 @@ def test_year_partition_is_pruned(spark, small_root):
     n = df.count()
     expected = cleaning.clean_frame(spark, small_root).filter(F.year("RPT_DT") == 2012).count()
     assert n == expected
+
+
+def test_rebalanced_write_keeps_rows(spark, small_root):
+    path = tempfile.mkdtemp(prefix="rebal-", dir="/tmp") + "/clean"
+    clean = cleaning.clean_frame(spark, small_root)
+    storage.store_clean_by_year(clean, path, rebalance=True)
+    back = storage.read_clean_by_year(spark, path).drop("year")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, clean.collect()), key=str)
+
+
+def test_ingest_sets_ragged_lines_aside(spark):
+    folder = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    header = ",".join(schema.COLUMNS)
+    # Made-up delivery: two good lines, one short and one long line.
+    lines = [header, ",".join(["1"] * 24), ",".join(["2"] * 23), ",".join(["3"] * 25), ",".join(["4"] * 24)]
+    with open(os.path.join(folder, "delivery.csv"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    out = folder + "/table"
+    good = storage.ingest_complaints_csv(spark, folder + "/delivery.csv", out)
+    assert sorted(r["CMPLNT_NUM"] for r in good.collect()) == ["1", "4"]
+    bad = spark.read.parquet(out + "/line_ok=false").collect()
+    assert sorted(r["CMPLNT_NUM"] for r in bad) == ["2", "3"]
+
+
+def test_reports_on_stored_table_prune_years(spark, small_root):
+    from blotter.plans import reports
+
+    path = tempfile.mkdtemp(prefix="stored-", dir="/tmp") + "/clean"
+    storage.store_clean_by_year(cleaning.clean_frame(spark, small_root), path)
+    stored = storage.read_clean_by_year(spark, path)
+    for job in (reports.daily_counts_2016, reports.year_by_borough_2009_2016, reports.complaints_by_year):
+        a = sorted(map(tuple, job(spark, small_root, clean=stored).collect()))
+        b = sorted(map(tuple, job(spark, small_root).collect()))
+        assert a == b
+    plan = reports.daily_counts_2016(spark, small_root, clean=stored)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
