@@ -178,3 +178,26 @@ def test_kept_plus_rejected_is_input(spark, data_dir):
     profile = {r["column_name"]: r for r in cleaning.profile_columns(spark, root).collect()}
     assert all(r["n_missing"] + r["n_invalid"] <= raw for r in profile.values())
     assert math.isclose(sum(r["n"] for r in reports.complaints_by_offense(spark, root).collect()), kept)
+
+
+def test_connected_cells_random_grid(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up hot cells: a dense random grid (long winding components) in two groups.
+    groups = {("FELONY", 2010): set(), ("VIOLATION", 2012): set()}
+    for cells in groups.values():
+        for x in range(30):
+            for y in range(30):
+                if rng.random() < 0.45:
+                    cells.add((x, y))
+    rows = [(lvl, yr, x, y) for (lvl, yr), cells in groups.items() for x, y in cells]
+    hot = spark.createDataFrame(rows, "level string, year int, cx long, cy long")
+    got = {}
+    for r in hotspots.connected_cells(spark, hot).collect():
+        got.setdefault((r["level"], r["year"], tuple(r["label"])), []).append((r["cx"], r["cy"]))
+    for key, cells in groups.items():
+        mine = sorted(sorted(v) for (lvl, yr, _), v in got.items() if (lvl, yr) == key)
+        assert mine == _components(cells)
+    for (lvl, yr, label), members in got.items():
+        assert label == min(members)
