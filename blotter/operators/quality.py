@@ -161,7 +161,7 @@ def mark_compat(
     position: str,
     borough: str,
 ) -> DataFrame:
-    """Marker form that reproduces the original marking step's quirks.
+    """Marker form that reproduces the legacy marking step's quirks.
 
     Compared with :func:`mark`:
 

@@ -150,7 +150,7 @@ def marked_compat_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mark_complaints_compat(spark: SparkSession, root: str) -> DataFrame:
-    """Marker form with the original marking step's quirks, for comparing
+    """Marker form with the legacy marking step's quirks, for comparing
     against counts published from it: column-name cells pass unchecked, four
     free-text columns are never marked missing, date checking stops at the
     first invalid date, and a missing position marks the borough missing."""

@@ -50,7 +50,7 @@ def _dated(spark, root, clean) -> DataFrame:
 
 
 def with_clean(sql: str) -> str:
-    """Reference SQL over the clean table, defined inline."""
+    """SQL over the clean table, with the clean table defined inline."""
     body = sql.lstrip()
     if body.upper().startswith("WITH "):
         return f"WITH clean AS (\n{q.clean_select()}\n),\n{body[5:]}"

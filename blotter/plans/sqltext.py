@@ -1,6 +1,6 @@
-"""Rule predicates as SQL text, for the reference queries kept beside each job.
+"""Rule predicates as SQL text, for the SQL restatements kept beside each job.
 
-The reference queries restate each job's result in plain SQL (DuckDB dialect)
+The SQL restatements state each job's result in plain SQL (DuckDB dialect)
 over the same input tables, so tests can compare the Spark job with an
 independent formulation. The predicates here mirror
 :mod:`blotter.functions.rules`, rule by rule.

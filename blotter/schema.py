@@ -125,7 +125,7 @@ def checked_columns() -> tuple[str, ...]:
     return tuple(c for c, r in complaint_rules().items() if r.check is not None)
 
 
-# Compatibility mode: the columns whose empty cells the original marking step
+# Compatibility mode: the columns whose empty cells the legacy marking step
 # marks missing. The four others stay empty strings.
 COMPAT_MARKED_MISSING = (
     "CMPLNT_NUM",

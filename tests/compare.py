@@ -1,4 +1,4 @@
-"""Compare a Spark result with a reference SQL query run in DuckDB.
+"""Compare a Spark result with an SQL restatement run in DuckDB.
 
 Rows are compared as multisets (order ignored), floats with a relative
 tolerance, NaN treated as NULL.

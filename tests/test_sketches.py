@@ -27,7 +27,7 @@ def test_frequent_values_bounds(spark):
         assert exact[v] - bound <= est <= exact[v]
 
 
-def test_approx_top_offenses_contract(spark, data_dir):
+def test_approx_top_offenses_bounds(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     exact = {r["offense"]: r["n"] for r in reports.complaints_by_offense(spark, root).collect()}
     total = sum(exact.values())
