@@ -9,7 +9,7 @@ alike costs nothing extra.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -173,7 +173,28 @@ def mark_compat(
     * a missing ``position`` stays empty and marks ``borough`` 'null',
       whatever it held.
     """
-    names = list(df.columns)
+    columns = _compat_columns(
+        tuple(rules.items()),
+        tuple(df.columns),
+        tuple(marked_missing),
+        tuple(date_order),
+        position,
+        borough,
+    )
+    return df.select(*columns)
+
+
+@lru_cache(maxsize=64)
+def _compat_columns(
+    rule_items: tuple,
+    names: tuple,
+    marked_missing: tuple,
+    date_order: tuple,
+    position: str,
+    borough: str,
+) -> tuple:
+    # Built once per rule set and layout, like the cells of the other forms.
+    rules = dict(rule_items)
 
     def is_name(c: str) -> Column:
         return F.coalesce(F.col(c).isin(*names), F.lit(False))
@@ -202,4 +223,4 @@ def mark_compat(
     pos_missing = is_missing(F.col(position))
     out[position] = F.when(pos_missing, F.lit("")).otherwise(out[position])
     out[borough] = F.when(pos_missing, F.lit("null")).otherwise(out[borough])
-    return df.select(*[out[c].alias(c) for c in rules])
+    return tuple(out[c].alias(c) for c in rules)
