@@ -116,7 +116,7 @@ DAILY_WIND_2016_SQL = "SELECT DATE AS day, AWND AS wind FROM weather"
 
 def align_income(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Yearly clean complaint count next to median income, per borough and year."""
-    dated = reports._dated(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
+    dated = reports.dated_frame(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
     counts = summaries.count_by(dated, {"borough": "BORO_NM", "year": "year"})
     return series.align(counts, income_per_borough_year(spark, root), ["borough", "year"])
 
@@ -167,7 +167,7 @@ FROM ({_ALIGN_INCOME}) GROUP BY borough"""
 
 def align_wind(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Daily clean complaint count of 2016 next to the day's average wind speed."""
-    daily = reports.daily_counts(reports._clean(spark, root, clean), DAILY_YEAR)
+    daily = reports.daily_counts(reports.clean_input(spark, root, clean), DAILY_YEAR)
     wind = tables.weather(spark, root).select(
         F.col("DATE").alias("day"), F.col("AWND").alias("wind")
     )
@@ -196,7 +196,7 @@ PEARSON_WIND_SQL = with_clean(
 def align_unemployment_monthly(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Monthly clean complaint count next to the month's unemployment rate."""
     counts = summaries.count_by(
-        reports._dated(spark, root, clean), {"year": "year", "month": "month"}
+        reports.dated_frame(spark, root, clean), {"year": "year", "month": "month"}
     )
     rates = tables.unemployment(spark, root).select(
         "year", "month", F.col("unemployment_rate").alias("rate")

@@ -39,13 +39,14 @@ INCOME_YEARS = (2009, 2016)
 DAILY_YEAR = 2016
 
 
-def _clean(spark: SparkSession, root: str, clean: DataFrame | None) -> DataFrame:
+def clean_input(spark: SparkSession, root: str, clean: DataFrame | None) -> DataFrame:
+    """The given clean table, or one built from the raw table under ``root``."""
     return clean if clean is not None else clean_frame(spark, root)
 
 
-def _dated(spark, root, clean) -> DataFrame:
+def dated_frame(spark, root, clean) -> DataFrame:
     """Clean rows with a valid report date, with year, month and day keys."""
-    df = _clean(spark, root, clean)
+    df = clean_input(spark, root, clean)
     return summaries.with_calendar(df.filter(F.col("RPT_DT").isNotNull()), "RPT_DT")
 
 
@@ -68,7 +69,7 @@ DATED = (
 
 def complaints_by_year(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Clean complaints per report year."""
-    return summaries.count_by(_dated(spark, root, clean), {"year": "year"})
+    return summaries.count_by(dated_frame(spark, root, clean), {"year": "year"})
 
 
 COMPLAINTS_BY_YEAR_SQL = with_clean(
@@ -78,7 +79,7 @@ COMPLAINTS_BY_YEAR_SQL = with_clean(
 
 def complaints_by_borough(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Clean complaints per borough; one NULL row for a missing or invalid borough."""
-    return summaries.count_by(_clean(spark, root, clean), {"borough": "BORO_NM"})
+    return summaries.count_by(clean_input(spark, root, clean), {"borough": "BORO_NM"})
 
 
 COMPLAINTS_BY_BOROUGH_SQL = with_clean(
@@ -88,7 +89,7 @@ COMPLAINTS_BY_BOROUGH_SQL = with_clean(
 
 def complaints_by_offense(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Clean complaints per exact offense-class text; near-duplicate labels stay apart."""
-    return summaries.count_by(_clean(spark, root, clean), {"offense": "OFNS_DESC"})
+    return summaries.count_by(clean_input(spark, root, clean), {"offense": "OFNS_DESC"})
 
 
 COMPLAINTS_BY_OFFENSE_SQL = with_clean(
@@ -98,7 +99,7 @@ COMPLAINTS_BY_OFFENSE_SQL = with_clean(
 
 def complaints_by_level(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Clean complaints per offense level; one NULL row for a missing or invalid level."""
-    return summaries.count_by(_clean(spark, root, clean), {"level": "LAW_CAT_CD"})
+    return summaries.count_by(clean_input(spark, root, clean), {"level": "LAW_CAT_CD"})
 
 
 COMPLAINTS_BY_LEVEL_SQL = with_clean(
@@ -108,7 +109,7 @@ COMPLAINTS_BY_LEVEL_SQL = with_clean(
 
 def complaints_by_precinct(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Clean complaints per precinct, and how many of them lack a borough."""
-    df = _clean(spark, root, clean)
+    df = clean_input(spark, root, clean)
     return df.groupBy(F.col("ADDR_PCT_CD").alias("precinct")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("BORO_NM").isNull()).cast("bigint").alias("n_no_borough"),
@@ -124,7 +125,7 @@ COMPLAINTS_BY_PRECINCT_SQL = with_clean(
 def precinct_year_counts(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Long-form clean complaint counts per precinct and report year; no zero rows."""
     return summaries.count_by(
-        _dated(spark, root, clean), {"precinct": "ADDR_PCT_CD", "year": "year"}
+        dated_frame(spark, root, clean), {"precinct": "ADDR_PCT_CD", "year": "year"}
     )
 
 
@@ -136,7 +137,7 @@ PRECINCT_YEAR_COUNTS_SQL = with_clean(
 def complaints_by_hour(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Clean complaints per hour of the (repaired) start time; NULL for no valid time."""
     hour = F.substring(F.col("CMPLNT_FR_TM"), 1, 2).cast("int")
-    return summaries.count_by(_clean(spark, root, clean), {"hour": hour})
+    return summaries.count_by(clean_input(spark, root, clean), {"hour": hour})
 
 
 COMPLAINTS_BY_HOUR_SQL = with_clean(
@@ -153,7 +154,7 @@ def complaints_by_weekday(spark: SparkSession, root: str, clean: DataFrame | Non
     )
     per_weekday = F.create_map(*[x for w, n in days.items() for x in (F.lit(w), F.lit(n))])
     weekday = (F.weekday(F.col("day")) + 1).cast("int")
-    counts = summaries.count_by(_dated(spark, root, clean), {"weekday": weekday})
+    counts = summaries.count_by(dated_frame(spark, root, clean), {"weekday": weekday})
     return counts.withColumn(
         "mean_per_day", F.col("n").cast("double") / per_weekday[F.col("weekday")]
     )
@@ -176,14 +177,14 @@ FROM c JOIN days USING (weekday)"""
 
 def calendar_keys(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Distinct report year, month and day of the clean table."""
-    return _dated(spark, root, clean).select("year", "month", "day").distinct()
+    return dated_frame(spark, root, clean).select("year", "month", "day").distinct()
 
 
 CALENDAR_KEYS_SQL = with_clean(f"SELECT DISTINCT year, month, day FROM {DATED}")
 
 
 def daily_counts(df: DataFrame, year: int) -> DataFrame:
-    """Clean complaints per report day of one year, in date order; no zero rows.
+    """Clean complaints per report day of one year; no zero rows, no order.
 
     Filters on a date range, so a stored clean table can skip row groups.
     """
@@ -192,17 +193,12 @@ def daily_counts(df: DataFrame, year: int) -> DataFrame:
     if "year" in df.columns:
         # A year-partitioned table: read only that year's folder.
         df = df.filter(F.col("year") == F.lit(year))
-    return (
-        df.filter(in_year)
-        .groupBy(d.alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy("day")
-    )
+    return df.filter(in_year).groupBy(d.alias("day")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def daily_counts_2016(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Clean complaints per report day of 2016, ascending by day."""
-    return daily_counts(_clean(spark, root, clean), DAILY_YEAR)
+    return daily_counts(clean_input(spark, root, clean), DAILY_YEAR).orderBy("day")
 
 
 DAILY_COUNTS_2016_SQL = with_clean(
@@ -217,7 +213,7 @@ def monthly_average(spark: SparkSession, root: str, clean: DataFrame | None = No
     A year lacking the month counts as zero, so this is not the mean of the
     months that occur.
     """
-    counts = summaries.count_by(_dated(spark, root, clean), {"month": "month"})
+    counts = summaries.count_by(dated_frame(spark, root, clean), {"month": "month"})
     return counts.select("month", (F.col("n") / F.lit(len(YEARS))).alias("average"))
 
 
@@ -228,7 +224,7 @@ MONTHLY_AVERAGE_SQL = with_clean(
 
 def _month_by_year(spark, root, clean, complete_only: bool) -> DataFrame:
     return summaries.crosstab(
-        _dated(spark, root, clean),
+        dated_frame(spark, root, clean),
         "month",
         "month",
         "year",
@@ -270,13 +266,13 @@ def year_by_borough_frame(dated: DataFrame) -> DataFrame:
 
 def year_by_borough(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Cross-tab: one row per report year, one count column per borough."""
-    return year_by_borough_frame(_dated(spark, root, clean))
+    return year_by_borough_frame(dated_frame(spark, root, clean))
 
 
 def year_by_borough_2009_2016(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """The year-by-borough cross-tab for the years with income data."""
     lo, hi = INCOME_YEARS
-    dated = _dated(spark, root, clean).filter(F.col("year").between(lo, hi))
+    dated = dated_frame(spark, root, clean).filter(F.col("year").between(lo, hi))
     return year_by_borough_frame(dated)
 
 
@@ -316,7 +312,7 @@ FROM clean GROUP BY 1 ORDER BY n DESC, offense ASC LIMIT 5"""
 
 
 def top_offenses_per_borough(spark, root, clean=None) -> DataFrame:
-    df = _clean(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
+    df = clean_input(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
     counts = summaries.count_by(df, {"borough": "BORO_NM", "offense": "OFNS_DESC"})
     ranked = summaries.rank_within(counts, ["borough"], _offense_order(), 5)
     return ranked.select("borough", "offense", "n", F.col("rank").cast("int").alias("rank"))
@@ -347,7 +343,7 @@ TOP_FIVE_OFFENSES_PER_BOROUGH_SQL = with_clean(
 
 def top_five_offenses_per_year(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """The five most frequent offense classes per report year, with their share of the year."""
-    counts = summaries.count_by(_dated(spark, root, clean), {"year": "year", "offense": "OFNS_DESC"})
+    counts = summaries.count_by(dated_frame(spark, root, clean), {"year": "year", "offense": "OFNS_DESC"})
     with_total = counts.withColumn(
         "_total", F.sum("n").over(Window.partitionBy("year"))
     )
@@ -373,7 +369,7 @@ TOP_FIVE_OFFENSES_PER_YEAR_SQL = with_clean(
 
 def top_precincts_per_borough(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """The three precincts with the most clean complaints in each borough."""
-    df = _clean(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
+    df = clean_input(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
     counts = summaries.count_by(df, {"borough": "BORO_NM", "precinct": "ADDR_PCT_CD"})
     ranked = summaries.rank_within(
         counts, ["borough"], [F.col("n").desc(), F.col("precinct").asc()], 3
@@ -393,7 +389,7 @@ TOP_PRECINCTS_PER_BOROUGH_SQL = with_clean(
 def borough_level_rollup(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Counts per borough and level, subtotals per borough, and a grand total."""
     return summaries.rollup_counts(
-        _clean(spark, root, clean),
+        clean_input(spark, root, clean),
         ("borough", F.col("BORO_NM")),
         ("level", F.col("LAW_CAT_CD")),
         "is_total_borough",
@@ -415,7 +411,7 @@ FROM clean GROUP BY ROLLUP (BORO_NM, LAW_CAT_CD)"""
 def attempted_share_by_offense(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Per offense class: rows with a known outcome, attempted ones, and their share."""
     status = F.col("CRM_ATPT_CPTD_CD")
-    agg = _clean(spark, root, clean).groupBy(F.col("OFNS_DESC").alias("offense")).agg(
+    agg = clean_input(spark, root, clean).groupBy(F.col("OFNS_DESC").alias("offense")).agg(
         F.count_if(status.isin(*schema.ATTEMPT_STATUSES)).cast("bigint").alias("n_known"),
         F.count_if(status == F.lit("ATTEMPTED")).cast("bigint").alias("n_attempted"),
     )
@@ -441,7 +437,7 @@ def offense_code_conflicts(spark: SparkSession, root: str, clean: DataFrame | No
     distinct labels only, never its rows.
     """
     pairs = summaries.count_by(
-        _clean(spark, root, clean), {"ky_cd": "KY_CD", "label": "OFNS_DESC"}
+        clean_input(spark, root, clean), {"ky_cd": "KY_CD", "label": "OFNS_DESC"}
     )
     per_code = pairs.groupBy("ky_cd").agg(
         F.count(F.lit(1)).alias("n_labels"),
@@ -466,7 +462,7 @@ def start_after_end(spark: SparkSession, root: str, clean: DataFrame | None = No
     reversed_ = both & (
         (to < fr) | ((to == fr) & fr_t.isNotNull() & to_t.isNotNull() & (to_t < fr_t))
     )
-    return _dated(spark, root, clean).groupBy("year").agg(
+    return dated_frame(spark, root, clean).groupBy("year").agg(
         F.count_if(both).cast("bigint").alias("n_both"),
         F.count_if(reversed_).cast("bigint").alias("n_reversed"),
     )
@@ -482,8 +478,8 @@ FROM {DATED} GROUP BY year"""
 )
 
 
-def _delays(spark, root, clean) -> DataFrame:
-    df = _clean(spark, root, clean)
+def delay_frame(spark, root, clean) -> DataFrame:
+    df = clean_input(spark, root, clean)
     delay = F.datediff(F.col("RPT_DT"), F.col("CMPLNT_FR_DT"))
     return df.select("OFNS_DESC", "BORO_NM", delay.alias("delay")).filter(
         F.col("delay").isNotNull()
@@ -493,7 +489,7 @@ def _delays(spark, root, clean) -> DataFrame:
 def report_delay_by_offense(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Days from incident start to report, per offense class: mean, same-day share, negatives."""
     d = F.col("delay")
-    return _delays(spark, root, clean).groupBy(F.col("OFNS_DESC").alias("offense")).agg(
+    return delay_frame(spark, root, clean).groupBy(F.col("OFNS_DESC").alias("offense")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(d).alias("mean_delay"),
         F.avg((d == 0).cast("double")).alias("same_day"),
@@ -516,7 +512,7 @@ def report_delay_quantiles(spark: SparkSession, root: str, clean: DataFrame | No
     Each is a delay present in the borough whose rank is within 0.01% of n of
     the exact rank.
     """
-    df = _delays(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
+    df = delay_frame(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
     return sketches.approx_quantiles(
         df,
         [F.col("BORO_NM").alias("borough")],
@@ -533,7 +529,7 @@ def rolling_7day_counts(spark: SparkSession, root: str, clean: DataFrame | None
     """Daily counts over the whole report span (gaps as 0) with a trailing 7-day total."""
     # The daily series (one row per day) is stored once; the calendar span and
     # the shifted sums both read it instead of scanning the complaints again.
-    daily = materialize(summaries.count_by(_dated(spark, root, clean), {"day": "day"}))
+    daily = materialize(summaries.count_by(dated_frame(spark, root, clean), {"day": "day"}))
     filled = summaries.fill_days(daily)
     return summaries.trailing_sum(filled, 7, out="n_7d")
 
@@ -552,7 +548,7 @@ FROM filled"""
 
 def year_over_year_by_borough(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Yearly counts per borough with the previous calendar year's count and the change."""
-    dated = _dated(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
+    dated = dated_frame(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
     counts = summaries.count_by(dated, {"borough": "BORO_NM", "year": "year"})
     return summaries.previous_period(
         counts, ["borough"], "year", first_period=schema.FIRST_YEAR
@@ -576,7 +572,7 @@ FROM c LEFT JOIN c AS p ON p.borough = c.borough AND p.year = c.year - 1"""
 def approx_distinct_numbers_by_precinct(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Per precinct and report year: exact rows and estimated distinct complaint numbers."""
     return sketches.approx_distinct(
-        _dated(spark, root, clean),
+        dated_frame(spark, root, clean),
         {"precinct": F.col("ADDR_PCT_CD"), "year": F.col("year")},
         F.col("CMPLNT_NUM"),
     )
@@ -592,7 +588,7 @@ FREQUENT_REPORT_SHARE = 0.015
 def approx_top_offenses(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Offense classes above 2% of clean rows, found with bounded memory per task."""
     return sketches.frequent_values(
-        _clean(spark, root, clean),
+        clean_input(spark, root, clean),
         F.col("OFNS_DESC"),
         min_share=FREQUENT_REPORT_SHARE,
         counters=FREQUENT_COUNTERS,
@@ -610,7 +606,7 @@ def precinct_borough_conflicts(spark: SparkSession, root: str, clean: DataFrame
     miscoded borough or precinct. Counts per (precinct, borough) first, so each
     precinct's list holds its distinct boroughs only.
     """
-    df = _clean(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
+    df = clean_input(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
     pairs = summaries.count_by(df, {"precinct": "ADDR_PCT_CD", "borough": "BORO_NM"})
     per_precinct = pairs.groupBy("precinct").agg(
         F.count(F.lit(1)).alias("n_boroughs"),
@@ -629,7 +625,7 @@ FROM clean WHERE BORO_NM IS NOT NULL GROUP BY 1 HAVING count(DISTINCT BORO_NM) >
 
 def borough_month_counts(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Long-form clean complaint counts per valid borough, report year and month; no zero rows."""
-    dated = _dated(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
+    dated = dated_frame(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
     return summaries.count_by(
         dated, {"borough": "BORO_NM", "year": "year", "month": "month"}
     )

@@ -44,7 +44,7 @@ def test_approx_top_offenses_bounds(spark, data_dir):
 def test_approx_distinct_per_precinct(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     got = reports.approx_distinct_numbers_by_precinct(spark, root)
-    dated = reports._dated(spark, root, None)
+    dated = reports.dated_frame(spark, root, None)
     exact = dated.groupBy(F.col("ADDR_PCT_CD").alias("precinct"), "year").agg(
         F.countDistinct("CMPLNT_NUM").alias("exact"), F.count(F.lit(1)).alias("rows")
     )
@@ -67,7 +67,7 @@ def test_approx_distinct_per_column(spark, data_dir):
 
 def test_delay_quantiles_rank_error(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
-    delays = reports._delays(spark, root, None).filter(F.col("BORO_NM").isNotNull())
+    delays = reports.delay_frame(spark, root, None).filter(F.col("BORO_NM").isNotNull())
     per_borough = {}
     for r in delays.select("BORO_NM", "delay").collect():
         per_borough.setdefault(r[0], []).append(r[1])
