@@ -635,3 +635,13 @@ BOROUGH_MONTH_COUNTS_SQL = with_clean(
     f"""SELECT BORO_NM AS borough, year, month, CAST(count(*) AS BIGINT) AS n
 FROM {DATED} WHERE BORO_NM IS NOT NULL GROUP BY 1, 2, 3"""
 )
+
+
+def complaints_by_premises(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
+    """Clean complaints per premises type (exact text); one NULL row for none given."""
+    return summaries.count_by(clean_input(spark, root, clean), {"premises": "PREM_TYP_DESC"})
+
+
+COMPLAINTS_BY_PREMISES_SQL = with_clean(
+    "SELECT PREM_TYP_DESC AS premises, CAST(count(*) AS BIGINT) AS n FROM clean GROUP BY 1"
+)

@@ -95,3 +95,16 @@ def test_reports_on_stored_table_prune_years(spark, small_root):
         assert a == b
     plan = reports.daily_counts_2016(spark, small_root, clean=stored)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+
+
+def test_spread_only_small_scans(spark, small_root):
+    from blotter.sources import tables
+
+    small = tables.complaints(spark, small_root)
+    assert "RoundRobinPartitioning" in small._jdf.queryExecution().executedPlan().toString()
+    # A table already split into more files than cores is scanned as it is.
+    folder = tempfile.mkdtemp(prefix="many-", dir="/tmp")
+    small.repartition(8).write.parquet(folder + "/complaints.parquet")
+    many = tables.complaints(spark, folder)
+    assert "RoundRobinPartitioning" not in many._jdf.queryExecution().executedPlan().toString()
+    assert many.count() == small.count()
