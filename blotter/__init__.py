@@ -1,0 +1,2 @@
+"""Spark jobs for complaint records: validation, profiling, reports, relations
+to outside series, storage and streaming. See the README for an overview."""

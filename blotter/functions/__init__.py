@@ -1,0 +1 @@
+"""Column-level building blocks: cell rules and statistical aggregates."""

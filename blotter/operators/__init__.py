@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators, independent of the complaint schema."""

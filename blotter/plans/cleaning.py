@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import schema
+from blotter.functions.rules import cell
 from blotter.operators import quality, records, sketches
 from blotter.plans import sqltext as q
 from blotter.session import run_dir
@@ -90,7 +91,7 @@ def validate_dates(spark: SparkSession, root: str) -> DataFrame:
     out = []
     for c in schema.DATE_COLUMNS:
         r = RULES[c]
-        out += [F.col(c), r.status(F.col(c)).alias(f"{c}_status"), r.typed(F.col(c)).alias(f"{c}_date")]
+        out += [F.col(c), cell(r, c, "status").alias(f"{c}_status"), cell(r, c, "typed").alias(f"{c}_date")]
     return raw.select(*out)
 
 
@@ -105,7 +106,7 @@ def validate_times(spark: SparkSession, root: str) -> DataFrame:
     out = []
     for c in schema.TIME_COLUMNS:
         r = RULES[c]
-        out += [F.col(c), r.repaired(F.col(c)).alias(f"{c}_repaired"), r.status(F.col(c)).alias(f"{c}_status")]
+        out += [F.col(c), cell(r, c, "repaired").alias(f"{c}_repaired"), cell(r, c, "status").alias(f"{c}_status")]
     return raw.select(*out)
 
 
@@ -251,8 +252,7 @@ PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
 
 def report_year(c: str = "RPT_DT"):
     """Year of a valid report date, else NULL."""
-    r = RULES[c]
-    return F.year(r.typed(F.col(c))).cast("int")
+    return F.year(cell(RULES[c], c, "typed")).cast("int")
 
 
 def profile_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -306,8 +306,8 @@ def duplicate_complaint_numbers(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = tables.complaints(spark, root)
     rule = RULES["CMPLNT_NUM"]
-    valid = raw.filter(rule.is_valid(F.col("CMPLNT_NUM")))
-    return records.repeated_keys(valid, rule.typed(F.col("CMPLNT_NUM")), "cmplnt_num")
+    valid = raw.filter(cell(rule, "CMPLNT_NUM", "is_valid"))
+    return records.repeated_keys(valid, cell(rule, "CMPLNT_NUM", "typed"), "cmplnt_num")
 
 
 DUPLICATE_COMPLAINT_NUMBERS_SQL = f"""

@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables with declared schemas, CSV at the edges."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over raw complaint files as they arrive."""
