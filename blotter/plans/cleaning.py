@@ -121,6 +121,7 @@ VALIDATE_TIMES_SQL = "SELECT\n  " + ",\n  ".join(
 
 
 def marked_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The marker-form table as a lazy plan (nothing written)."""
     return quality.mark(tables.complaints(spark, root), RULES)
 
 
@@ -140,6 +141,7 @@ MARK_COMPLAINTS_SQL = "SELECT\n  " + ",\n  ".join(
 
 
 def marked_compat_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The compatibility-mode marker table as a lazy plan."""
     return quality.mark_compat(
         tables.complaints(spark, root),
         RULES,

@@ -60,6 +60,7 @@ TYPED_UNEMPLOYMENT_SQL = (
 
 
 def yearly_mean_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Mean monthly unemployment rate per covered year."""
     u = tables.unemployment(spark, root).filter(
         F.col("year").between(schema.FIRST_YEAR, schema.LAST_YEAR)
     )

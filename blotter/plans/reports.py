@@ -312,6 +312,7 @@ FROM clean GROUP BY 1 ORDER BY n DESC, offense ASC LIMIT 5"""
 
 
 def top_offenses_per_borough(spark, root, clean=None) -> DataFrame:
+    """The five most frequent offense classes per borough, as a lazy plan."""
     df = clean_input(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
     counts = summaries.count_by(df, {"borough": "BORO_NM", "offense": "OFNS_DESC"})
     ranked = summaries.rank_within(counts, ["borough"], _offense_order(), 5)
@@ -479,6 +480,7 @@ FROM {DATED} GROUP BY year"""
 
 
 def delay_frame(spark, root, clean) -> DataFrame:
+    """Clean rows with a reporting delay: days from incident start to report."""
     df = clean_input(spark, root, clean)
     delay = F.datediff(F.col("RPT_DT"), F.col("CMPLNT_FR_DT"))
     return df.select("OFNS_DESC", "BORO_NM", delay.alias("delay")).filter(
