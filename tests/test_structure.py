@@ -201,3 +201,11 @@ def test_connected_cells_random_grid(spark):
         assert mine == _components(cells)
     for (lvl, yr, label), members in got.items():
         assert label == min(members)
+
+
+def test_top_k_plans_avoid_full_sorts(spark, small_root):
+    top = _plan(reports.top_five_offenses(spark, small_root))
+    assert "TakeOrderedAndProject" in top
+    per_group = reports.top_offenses_per_borough(spark, small_root)
+    per_group.collect()
+    assert "WindowGroupLimit" in _plan(per_group)
