@@ -13,6 +13,8 @@ report that filters on a year reads only that year's folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -95,41 +97,52 @@ def _csv_safe(df: DataFrame) -> DataFrame:
     )
 
 
-def run_analysis_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_analysis_reports(
+    spark: SparkSession, root: str, out: str | None = None, *, parallel: int = 4
+) -> DataFrame:
     """Run cleaning and every report over the tables under ``root``.
 
-    Returns one row per written output: its step number, name, folder and row
-    count (read back from storage).
+    Cleaning runs first; the reports then read the stored clean table and are
+    submitted from ``parallel`` threads, so their many small jobs share the
+    cluster instead of queueing one by one. Returns one row per written output:
+    its step number, name, folder and row count (read back from storage).
     """
     out = out or run_dir(spark, "analysis")
     raw = tables.complaints(spark, root)
-    written: list[tuple[str, str]] = []
-
-    def record(name: str, path: str) -> None:
-        written.append((name, path))
 
+    cleaning_steps = [
+        ("marked", f"{out}/marked"),
+        ("profile_columns", f"{out}/profile_columns"),
+        ("rejected", f"{out}/rejected"),
+        ("clean", f"{out}/clean"),
+    ]
     files.write_parquet(quality.mark(raw, cleaning.RULES), f"{out}/marked")
-    record("marked", f"{out}/marked")
     files.write_single_csv(quality.profile(raw, cleaning.RULES), f"{out}/profile_columns")
-    record("profile_columns", f"{out}/profile_columns")
     files.write_parquet(quality.rejected(raw, cleaning.RULES, schema.REQUIRED), f"{out}/rejected")
-    record("rejected", f"{out}/rejected")
     storage.store_clean_by_year(cleaning.clean_frame(spark, root), f"{out}/clean")
-    record("clean", f"{out}/clean")
-
     clean = storage.read_clean_by_year(spark, f"{out}/clean")
-    for name, report in CLEAN_REPORTS.items():
-        path = f"{out}/reports/{name}"
-        files.write_csv(_csv_safe(report(spark, root, clean=clean)), path)
-        record(name, path)
-    for name, report in SERIES_REPORTS.items():
-        path = f"{out}/reports/{name}"
-        files.write_csv(report(spark, root), path)
-        record(name, path)
-
-    rows = []
-    for step, (name, path) in enumerate(written, start=1):
+
+    report_steps = [(name, f"{out}/reports/{name}") for name in [*CLEAN_REPORTS, *SERIES_REPORTS]]
+
+    def run_report(step: tuple[str, str]) -> None:
+        name, path = step
+        if name in CLEAN_REPORTS:
+            df = _csv_safe(CLEAN_REPORTS[name](spark, root, clean=clean))
+        else:
+            df = SERIES_REPORTS[name](spark, root)
+        files.write_csv(df, path)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(run_report, report_steps))
+
+    def count_rows(step: tuple[str, str]) -> int:
+        name, path = step
         reader = spark.read.option("header", "true")
         back = reader.parquet(path) if name in ("marked", "rejected", "clean") else reader.csv(path)
-        rows.append((step, name, path, back.count()))
+        return back.count()
+
+    written = cleaning_steps + report_steps
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(count_rows, written))
+    rows = [(i, name, path, n) for i, ((name, path), n) in enumerate(zip(written, counts), start=1)]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)

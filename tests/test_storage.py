@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter import schema
@@ -108,3 +109,20 @@ def test_spread_only_small_scans(spark, small_root):
     many = tables.complaints(spark, folder)
     assert "RoundRobinPartitioning" not in many._jdf.queryExecution().executedPlan().toString()
     assert many.count() == small.count()
+
+
+@pytest.mark.slow
+def test_pipeline_outputs_match_jobs(spark, small_root):
+    from blotter.plans import pipeline, reports
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    out = tempfile.mkdtemp(prefix="pipeline-", dir="/tmp") + "/run"
+    summary = {r["output"]: r for r in pipeline.run_analysis_reports(spark, small_root, out).collect()}
+    assert summary["clean"]["rows"] == cleaning.clean_frame(spark, small_root).count()
+    by_offense = files.read_csv(
+        spark, summary["complaints_by_offense"]["path"],
+        StructType([StructField("offense", StringType()), StructField("n", LongType())]),
+    )
+    expected = reports.complaints_by_offense(spark, small_root)
+    assert sorted(map(tuple, by_offense.collect())) == sorted(map(tuple, expected.collect()))
+    assert [r["step"] for r in sorted(summary.values(), key=lambda r: r["step"])] == list(range(1, len(summary) + 1))
