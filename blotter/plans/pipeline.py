@@ -59,6 +59,7 @@ CLEAN_REPORTS = {
     "precinct_borough_conflicts": reports.precinct_borough_conflicts,
     "borough_month_counts": reports.borough_month_counts,
     "complaints_by_premises": reports.complaints_by_premises,
+    "precinct_share_of_borough": reports.precinct_share_of_borough,
     "align_income": relations.align_income,
     "pearson_income": relations.pearson_income,
     "regress_counts_on_income": relations.regress_counts_on_income,

@@ -647,3 +647,24 @@ def complaints_by_premises(spark: SparkSession, root: str, clean: DataFrame | No
 COMPLAINTS_BY_PREMISES_SQL = with_clean(
     "SELECT PREM_TYP_DESC AS premises, CAST(count(*) AS BIGINT) AS n FROM clean GROUP BY 1"
 )
+
+
+def precinct_share_of_borough(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
+    """Each precinct's share of its borough's clean complaints, per report year.
+
+    Rows with NULL borough are left out. The borough-year total is a window
+    over the aggregated (borough, year, precinct) counts, one row per precinct.
+    """
+    dated = dated_frame(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
+    counts = summaries.count_by(
+        dated, {"borough": "BORO_NM", "year": "year", "precinct": "ADDR_PCT_CD"}
+    )
+    total = F.sum("n").over(Window.partitionBy("borough", "year"))
+    return counts.withColumn("share", F.col("n") / total)
+
+
+PRECINCT_SHARE_OF_BOROUGH_SQL = with_clean(
+    f"""SELECT BORO_NM AS borough, year, ADDR_PCT_CD AS precinct, CAST(count(*) AS BIGINT) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY BORO_NM, year) AS share
+FROM {DATED} WHERE BORO_NM IS NOT NULL GROUP BY 1, 2, 3"""
+)
