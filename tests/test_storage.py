@@ -27,6 +27,17 @@ def test_csv_keeps_awkward_cells(spark):
     assert sorted(map(tuple, back), key=str) == sorted(expected, key=str)
 
 
+def test_csv_keeps_line_breaks_with_multi_line(spark):
+    # Made-up cell with a line break and a carriage return inside.
+    rows = [_row(PD_DESC="first line\nsecond line", PREM_TYP_DESC="a\r\nb"), _row()]
+    df = _raw(spark, rows)
+    path = tempfile.mkdtemp(prefix="csvnl-", dir="/tmp") + "/out"
+    files.write_csv(df, path)
+    back = files.read_csv(spark, path, schema.RAW_SCHEMA, multi_line=True).collect()
+    expected = [tuple(None if v == "" else v for v in r) for r in rows]
+    assert sorted(map(tuple, back), key=str) == sorted(expected, key=str)
+
+
 def test_ragged_lines_are_flagged(spark):
     folder = tempfile.mkdtemp(prefix="ragged-", dir="/tmp")
     header = ",".join(schema.COLUMNS)
