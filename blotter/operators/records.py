@@ -29,24 +29,30 @@ def repeated_keys(
 ) -> DataFrame:
     """Keys that occur on more than one row, with the number of distinct rows.
 
-    Two aggregations: first per (key, whole row), which spreads one key's many
-    versions across tasks and collapses its copies; then per key.
+    First the keys alone are counted (a shuffle of one column) to find the
+    repeated ones; only rows with a repeated key, usually a small share, are
+    then grouped by whole row to count versions. The repeated-key set is
+    semi-joined, so adaptive execution broadcasts it when its measured size is
+    small and the full table is never shuffled. Copies collapse inside each
+    task before any shuffle, so one key held by many rows is no hot spot.
     """
-    versions = df.groupBy(key.alias("_key"), *[F.col(c) for c in df.columns]).agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
-    return (
-        versions.groupBy("_key")
-        .agg(
-            F.sum("_copies").cast("bigint").alias("_rows"),
-            F.count(F.lit(1)).cast("bigint").alias("_versions"),
-        )
+    keyed = df.select(key.alias("_key"), *[F.col(c) for c in df.columns])
+    repeated = (
+        keyed.groupBy("_key")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("_rows"))
         .filter(F.col("_rows") >= 2)
-        .select(
-            F.col("_key").alias(key_name),
-            F.col("_rows").alias(n_rows),
-            F.col("_versions").alias(n_versions),
-        )
+    )
+    candidates = keyed.join(repeated.select("_key"), "_key", "left_semi")
+    versions = (
+        candidates.groupBy("_key", *df.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("_key")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("_versions"))
+    )
+    return repeated.join(versions, "_key").select(
+        F.col("_key").alias(key_name),
+        F.col("_rows").alias(n_rows),
+        F.col("_versions").alias(n_versions),
     )
 
 
