@@ -23,7 +23,7 @@ def get_session(
     ``spark.sql.codegen.hugeMethodLimit`` is lowered to the JVM's JIT limit
     (8000 bytes of bytecode): the cleaning projections check all 24 columns
     in one stage, and a fused method above that limit would run interpreted.
-    Past the limit Spark generates smaller, compiled methods instead.
+    Past the limit Spark falls back to smaller, compiled expression code.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
