@@ -4,6 +4,7 @@ import math
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import sketches
@@ -27,8 +28,9 @@ def test_frequent_values_bounds(spark):
         assert exact[v] - bound <= est <= exact[v]
 
 
-def test_approx_top_offenses_bounds(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_approx_top_offenses_bounds(spark, data_dir, tables):
+    root = os.path.join(data_dir, tables)
     exact = {r["offense"]: r["n"] for r in reports.complaints_by_offense(spark, root).collect()}
     total = sum(exact.values())
     got = {r["offense"]: r["n_est"] for r in reports.approx_top_offenses(spark, root).collect()}
@@ -65,8 +67,9 @@ def test_approx_distinct_per_column(spark, data_dir):
     assert close >= 0.95 * len(exact)
 
 
-def test_delay_quantiles_rank_error(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_delay_quantiles_rank_error(spark, data_dir, tables):
+    root = os.path.join(data_dir, tables)
     delays = reports.delay_frame(spark, root, None).filter(F.col("BORO_NM").isNotNull())
     per_borough = {}
     for r in delays.select("BORO_NM", "delay").collect():
