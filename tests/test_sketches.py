@@ -57,8 +57,9 @@ def test_approx_distinct_per_precinct(spark, data_dir):
     assert all(r["distinct_est"] <= r["n_rows"] == r["rows"] for r in rows)
 
 
-def test_approx_distinct_per_column(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_approx_distinct_per_column(spark, data_dir, tables):
+    root = os.path.join(data_dir, tables)
     raw = cleaning.tables.complaints(spark, root)
     got = {r["column_name"]: r["distinct_est"] for r in cleaning.approx_distinct_per_column(spark, root).collect()}
     exact = raw.agg(*[F.countDistinct(c).alias(c) for c in raw.columns]).first().asDict()
