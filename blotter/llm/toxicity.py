@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ from blotter.sources.tables import read_table
 FIT_DOCUMENTS = 20_000
 #: Lexicon terms kept, at most.
 MAX_TERMS = 1_000
-#: Documents with a term, at least, and how much likelier toxic ones have it.
+#: Toxic documents with a term, at least and as a share of all, so that a group of
+#: near copies makes no terms; and how much likelier toxic ones have it.
 MIN_SUPPORT = 5
+MIN_SHARE = 0.02
 MIN_LOG_ODDS = 2.0
 #: Lengths of word beginnings that may become terms.
 BEGINNINGS = range(4, 9)
@@ -168,42 +171,32 @@ def features(texts: pa.Array, trie: Trie, known: dict[str, float]) -> np.ndarray
 def learn_terms(labelled: DataFrame) -> dict[str, float]:
     """Terms of toxic documents with their log-odds as weights, from rows of text and toxic."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                counts = Counter(), Counter()
-                for words, toxic in zip(words_of(part.column(0)).to_pylist(), part.column(1).to_pylist()):
+    def counted(rows: DataFrame, wanted: frozenset[str] | None = None) -> DataFrame:
+        """In how many of the texts each term occurs (of the wanted terms, if given)."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts: Counter[str] = Counter()
+            for batch in batches:
+                for words in words_of(batch.column(0)).to_pylist():
                     words = {w.strip("*@$'") for w in words}
                     terms = words | {w[:k] + "*" for k in BEGINNINGS for w in words if len(w) > k}
-                    counts[toxic].update(terms)
-                terms = [t for t in counts[1] if t]
-                yield pa.record_batch(
-                    [pa.array(terms), *(pa.array([c[t] for t in terms], pa.int64()) for c in counts)],
-                    names=["term", "clean", "toxic"],
-                )
-                # what only other documents hold cannot become a term, but its
-                # count is needed where a toxic document elsewhere has it
-                rest = [t for t, n in counts[0].items() if t and t not in counts[1]]
-                yield pa.record_batch(
-                    [pa.array(rest, pa.string()), pa.array([counts[0][t] for t in rest], pa.int64()), pa.array(np.zeros(len(rest), np.int64))],
-                    names=["term", "clean", "toxic"],
-                )
+                    counts.update(terms if wanted is None else terms & wanted)
+            counts.pop("", None)
+            yield pa.record_batch([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], names=["term", "n"])
+
+        return rows.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
     totals = {row["toxic"]: row["n"] for row in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    counted = labelled.select("text", "toxic").mapInArrow(count, "term string, clean long, toxic long")
-    odds = F.log((F.col("toxic") + 0.5) / (totals.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (totals.get(0, 0) + 1))
-    rows = (
-        counted.groupBy("term")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(F.col("toxic") >= MIN_SUPPORT)
-        .withColumn("odds", odds)
-        .where(F.col("odds") >= MIN_LOG_ODDS)
-        .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "term")
-        .limit(4 * MAX_TERMS)
-        .collect()
-    )
-    found = {r["term"]: (r["odds"], r["toxic"]) for r in rows}
+    # only terms of several toxic documents matter; the clean ones are searched for those alone
+    support = max(MIN_SUPPORT, MIN_SHARE * totals.get(1, 0))
+    toxic = {r["term"]: r["n"] for r in counted(labelled.where("toxic = 1")).where(F.col("n") >= support).collect()}
+    clean = {r["term"]: r["n"] for r in counted(labelled.where("toxic = 0"), frozenset(toxic)).collect()}
+    odds = {
+        term: log((n + 0.5) / (totals.get(1, 0) + 1)) - log((clean.get(term, 0) + 0.5) / (totals.get(0, 0) + 1))
+        for term, n in toxic.items()
+    }
+    best = sorted((t for t in odds if odds[t] >= MIN_LOG_ODDS), key=lambda t: (-odds[t] * sqrt(toxic[t]), t))
+    found = {t: (odds[t], toxic[t]) for t in best[: 4 * MAX_TERMS]}
     kept: dict[str, float] = {}
     for term, (weight, support) in found.items():
         letters = term.rstrip("*")
@@ -269,7 +262,8 @@ def fit(documents: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUME
         documents.select("doc_id", "text")
         .where("text IS NOT NULL")
         .join(F.broadcast(chosen), "doc_id")  # bounded by fit_documents
-        .select("text", F.col("toxic").cast("int").alias("toxic"), (F.pmod(order, F.lit(5)) < 3).alias("for_terms")),
+        .select("text", F.col("toxic").cast("int").alias("toxic"), (F.pmod(order, F.lit(5)) < 3).alias("for_terms"))
+        .dropDuplicates(["text"]),
         "labelled-documents",
     )
     terms = learn_terms(sample.where("for_terms"))
