@@ -314,3 +314,17 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return score(documents, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def keep_clean(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The documents scoring below ``threshold``, with all their columns; NULL texts count as empty."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    place = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                yield part.filter(pa.array(shared.value.scores(part.column(place)) < threshold))
+
+    return documents.mapInArrow(keep, documents.schema)
