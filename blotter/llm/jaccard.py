@@ -302,7 +302,8 @@ def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int
     members = described.join(nodes.select("row"), "row", "left_semi").dropDuplicates(["node"])
     members = materialize(members, "distinct-sets")
     tokens = members.select("node", F.explode("tokens").alias("token"))
-    shared = tokens.groupBy("token").count().where("count > 1")
+    # stored, so that the joins read plain shuffles, whose hot keys Spark can split
+    shared = materialize(tokens.groupBy("token").count().where("count > 1"), "shared-tokens")
     groups = (
         tokens.join(_cells(shared, "token"), "token")
         .join(members.select("node", "size", "bitmap"), "node")
