@@ -1,8 +1,9 @@
 """Groups of near-duplicate texts: an exact Jaccard join of word n-gram sets, by signature trees.
 
 1. Equal sets are one node from the start.
-2. Sets that are similar enough share one of a few n-grams, the smallest by
-   fingerprint. For each such n-gram the sets that hold it form a signature tree:
+2. Sets that are similar enough share some of their first n-grams, the smallest by
+   fingerprint. Sets whose first n-grams hardly occur elsewhere are done with. For
+   each n-gram that is left the sets that hold it form a signature tree:
    its nodes hold the OR of their sets' token bitmaps and their range of sizes. A
    traversal of pairs of tree nodes leaves out those whose largest possible
    overlap is too small. What remains are candidate links; only enough of them
@@ -68,6 +69,16 @@ def similar(common, a, b, percent: int):
     return 100 * common >= percent * (a + b - common)
 
 
+def _spare(size, percent: int):
+    """How many members at most a set of this size has that a similar set lacks."""
+    return size - -(-percent * size // 100)
+
+
+def _shared_at_least(size, percent: int):
+    """How many of its first ``_spare + this`` members a set has in common with a similar one of its size."""
+    return _spare(size, percent) // 4 + 1
+
+
 def _describe(n: int, percent: int):
     """Per text: its number of n-grams, a fingerprint of the set, a bitmap, and the shared-prefix n-grams."""
 
@@ -81,8 +92,7 @@ def _describe(n: int, percent: int):
             bitmap = np.zeros((len(size), BITS), bool)
             bitmap[row, (values % np.uint64(BITS)).astype(np.int64)] = True
             packed = np.packbits(bitmap, axis=1).tobytes()
-            # of the smallest |x| - ceil(share * |x|) + 1 members one is common to any similar set
-            prefix = np.where(size > 0, size - -(-percent * size // 100) + 1, 0)
+            prefix = np.where(size > 0, _spare(size, percent) + _shared_at_least(size, percent), 0)
             tokens = values[gather(first[:-1], prefix)].view(np.int64)
             width = BITS // 8
             yield pa.record_batch(
@@ -299,9 +309,19 @@ def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int
     )
     described = materialize(described, "ngram-sets")
     nodes = described.where("size > 0").groupBy("node").agg(F.min("row").alias("row"))
-    members = described.join(nodes.select("row"), "row", "left_semi").dropDuplicates(["node"])
-    members = materialize(members, "distinct-sets")
+    members = materialize(described.join(nodes.select("row"), "row", "left_semi"), "distinct-sets")
+    # A set too few of whose first n-grams occur anywhere else has no similar set:
+    # passages shared with others bring no set any further than this.
     tokens = members.select("node", F.explode("tokens").alias("token"))
+    shared = materialize(tokens.groupBy("token").count().where("count > 1").select("token"), "shared-tokens")
+    held = tokens.join(shared, "token", "left_semi").groupBy("node").agg(F.count("*").alias("held"))
+    smallest_partner = F.ceil(F.col("size") * percent / 100)
+    spare = smallest_partner - F.ceil(smallest_partner * percent / 100)
+    promising = members.join(held, "node").where(F.col("held") >= F.floor(spare / 4) + 1)
+    members = materialize(promising.drop("held"), "promising-sets")
+    # of the first _spare + 1 n-grams at least one is common to two similar sets
+    first = F.slice("tokens", F.lit(1), (F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).cast("int"))
+    tokens = members.select("node", F.explode(first).alias("token"))
     # stored, so that the joins read plain shuffles, whose hot keys Spark can split
     shared = materialize(tokens.groupBy("token").count().where("count > 1"), "shared-tokens")
     groups = (
