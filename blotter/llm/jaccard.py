@@ -250,6 +250,12 @@ def _compare(percent: int):
         node = table.column("node").to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in table.column("members").to_pylist()]
         size = np.array([len(s) for s in sets], np.int64)
+        # an index of the sets' first n-grams finds those sharing enough of them
+        least = _shared_at_least(size, percent)
+        first = _spare(size, percent) + least
+        tokens = np.concatenate([s[:n] for s, n in zip(sets, first)])
+        order = np.argsort(tokens, kind="stable")
+        tokens, holder = tokens[order], np.repeat(np.arange(len(sets)), first)[order]
         links, waiting = [], np.arange(len(node))
         frontier: list[int] = []
         while len(waiting):
@@ -257,7 +263,11 @@ def _compare(percent: int):
                 frontier, waiting = [int(waiting[0])], waiting[1:]
                 continue
             at = frontier.pop()
-            near = waiting[(100 * np.minimum(size[waiting], size[at]) >= percent * np.maximum(size[waiting], size[at]))]
+            own = sets[at][: first[at]]
+            begin = np.searchsorted(tokens, own)
+            shared = holder[gather(begin, np.searchsorted(tokens, own, side="right") - begin)]
+            shared = np.bincount(shared, minlength=len(sets))[waiting]
+            near = waiting[shared >= np.minimum(least[at], least[waiting])]
             linked = []
             for start in range(0, len(near), 512):
                 part = near[start : start + 512]
