@@ -145,11 +145,6 @@ def _covered(spans: pa.ListArray, words: Words) -> np.ndarray:
     return np.cumsum(change)[:-1] > 0
 
 
-def _with_spans(documents: DataFrame) -> DataFrame:
-    keyed = _keyed(documents)
-    return keyed.join(repeated_spans(documents), "row", "left").drop("row")
-
-
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Documents without the passages of WINDOW words or more that occur more than once.
 
@@ -175,14 +170,16 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             texts = [data[a:b] for a, b in zip(total, total[1:])]
             yield pa.record_batch([pa.array(texts, pa.binary()).cast(pa.string()), batch.column(2)], names=["text", "rest"])
 
-    marked = _with_spans(documents)
+    # the other columns travel as one, so that their names cannot clash with those used here
     rest = F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"]).alias("rest")
-    changed = marked.where("spans IS NOT NULL").select("text", "spans", rest)
+    keyed = documents.select(F.xxhash64("doc_id", "text").alias("row"), "text", rest)
+    marked = keyed.join(repeated_spans(documents), "row", "left").select("text", "spans", "rest")
+    changed = marked.where("spans IS NOT NULL")
     schema = changed.select("text", "rest").schema
     new = changed.mapInArrow(cut, schema).select("text", "rest.*").select(columns)
     if "n_chars" in columns:
         new = new.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
-    return marked.where("spans IS NULL").select(columns).unionByName(new)
+    return marked.where("spans IS NULL").select("text", "rest.*").select(columns).unionByName(new)
 
 
 def repeat_report(documents: DataFrame) -> DataFrame:
@@ -213,7 +210,8 @@ def repeat_report(documents: DataFrame) -> DataFrame:
             )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    marked = _with_spans(documents.select("doc_id", "text")).select("doc_id", "text", "spans")
+    keyed = _keyed(documents.select("doc_id", "text"))
+    marked = keyed.join(repeated_spans(documents), "row", "left").select("doc_id", "text", "spans")
     return marked.mapInArrow(report, f"doc_id {id_type}, n_words long, n_removed long, kept_sha256 string")
 
 
