@@ -138,9 +138,9 @@ def run_analysis_reports(
 
     def count_rows(step: tuple[str, str]) -> int:
         name, path = step
-        reader = spark.read.option("header", "true")
-        back = reader.parquet(path) if name in ("marked", "rejected", "clean") else reader.csv(path)
-        return back.count()
+        if name in ("marked", "rejected", "clean"):
+            return spark.read.parquet(path).count()
+        return files.count_csv_records(spark, path)
 
     written = cleaning_steps + report_steps
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

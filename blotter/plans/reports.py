@@ -328,7 +328,7 @@ def top_five_offenses_per_borough(spark: SparkSession, root: str, clean: DataFra
     path = run_dir(spark, "top_offenses_per_borough")
     files.write_csv(ranked, path, partition_by=["borough"])
     back = files.read_csv(
-        spark, path, ranked.select("offense", "n", "rank", "borough").schema
+        spark, path, ranked.select("offense", "n", "rank", "borough").schema, multi_line=True
     )
     return back.select("borough", "offense", "n", "rank")
 

@@ -75,14 +75,20 @@ def read_csv(
     df = reader.schema(with_corrupt).option(
         "columnNameOfCorruptRecord", CORRUPT_COLUMN
     ).csv(path)
-    # Every column is read (the corrupt-record column is only filled when the
-    # whole row is parsed), then the flag replaces the text.
+    # Spark refuses to read the corrupt-record column alone, as a count of
+    # flagged rows would, so the flag also looks at a data column.
+    any_value = F.concat_ws("", F.col(schema.fields[0].name).cast("string")) >= ""
     return df.select(
         *[F.col(f.name) for f in schema.fields],
-        F.col(CORRUPT_COLUMN).isNotNull().alias("_ragged"),
+        (F.col(CORRUPT_COLUMN).isNotNull() & any_value).alias("_ragged"),
     )
 
 
+def count_csv_records(spark: SparkSession, path: str) -> int:
+    """Records of a header CSV; one with line breaks in its cells counts once."""
+    return spark.read.options(**_CSV_READ).option("multiLine", "true").csv(path).count()
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with names from the header and types from the values.
 

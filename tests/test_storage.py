@@ -109,17 +109,39 @@ def test_reports_on_stored_table_prune_years(spark, small_root):
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
 
 
-def test_spread_only_small_scans(spark, small_root):
+def test_complaints_are_scanned_as_stored(spark, small_root):
     from blotter.sources import tables
 
-    small = tables.complaints(spark, small_root)
-    assert "RoundRobinPartitioning" in small._jdf.queryExecution().executedPlan().toString()
-    # A table already split into more files than cores is scanned as it is.
-    folder = tempfile.mkdtemp(prefix="many-", dir="/tmp")
-    small.repartition(8).write.parquet(folder + "/complaints.parquet")
-    many = tables.complaints(spark, folder)
-    assert "RoundRobinPartitioning" not in many._jdf.queryExecution().executedPlan().toString()
-    assert many.count() == small.count()
+    plan = tables.complaints(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_line_breaks_in_cells_stay_in_their_record(spark):
+    from blotter.plans import reports
+
+    # A made-up offense class and description with line breaks.
+    rows = [_row(OFNS_DESC="PETIT\nLARCENY", PD_DESC="a\r\nb", BORO_NM="BRONX")]
+    folder = tempfile.mkdtemp(prefix="breaks-", dir="/tmp")
+    files.write_csv(_raw(spark, rows), folder + "/csv")
+    assert storage.ragged_lines(spark, folder + "/csv").count() == 0
+    assert files.count_csv_records(spark, folder + "/csv") == 1
+    loaded = storage.ingest_complaints_csv(spark, folder + "/csv", folder + "/loaded").collect()
+    assert [r["OFNS_DESC"] for r in loaded] == ["PETIT\nLARCENY"]
+    _raw(spark, rows).write.parquet(folder + "/complaints.parquet")
+    top = reports.top_five_offenses_per_borough(spark, folder).collect()
+    assert [tuple(r) for r in top] == [("BRONX", "PETIT\nLARCENY", 1, 1)]
+
+
+def test_hotspots_take_any_valid_coordinate(spark):
+    from blotter.plans import hotspots
+
+    far = str(2**63 - 1)
+    rows = [_row(X_COORD_CD=far, Y_COORD_CD=far, LAW_CAT_CD="FELONY") for _ in range(40)]
+    rows += [_row(X_COORD_CD=str(x * 10_000), Y_COORD_CD="0", LAW_CAT_CD="FELONY") for x in range(20)]
+    folder = tempfile.mkdtemp(prefix="far-", dir="/tmp")
+    _raw(spark, rows).write.parquet(folder + "/complaints.parquet")
+    (spot,) = hotspots.hotspot_clusters(spark, folder).collect()
+    assert (spot["n_cells"], spot["n"]) == (1, 40) and spot["x_min"] <= 2.0**63 <= spot["x_max"]
 
 
 @pytest.mark.slow
