@@ -16,7 +16,7 @@ from blotter import schema
 from blotter.functions.rules import cell
 from blotter.operators import quality, records, sketches
 from blotter.plans import sqltext as q
-from blotter.session import run_dir
+from blotter.session import materialize, run_dir
 from blotter.sources import files, tables
 
 RULES = schema.complaint_rules()
@@ -289,6 +289,52 @@ def approx_distinct_per_column(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_distinct_columns(tables.complaints(spark, root), schema.COLUMNS)
 
 
+# ---------------------------------------------------------------- repair from related cells
+
+#: Columns that can be filled, each with the integer column that tells their value.
+REPAIRS = {"BORO_NM": "ADDR_PCT_CD", "LAW_CAT_CD": "KY_CD", "OFNS_DESC": "KY_CD"}
+
+
+def repair_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """The clean table after filling missing or invalid boroughs, classes and levels.
+
+    A borough is filled from the precinct, an offense class or level from the
+    offense code: with the most frequent valid value among all raw rows of the same
+    precinct or code, the first in binary order on a tie. ``repaired`` lists the
+    columns filled in a row. Returns the stored table.
+    """
+    raw = tables.complaints(spark, root)
+    known = F.array(
+        *[
+            F.struct(
+                F.lit(target).alias("target"),
+                cell(RULES[source], source, "typed").alias("source"),
+                F.when(cell(RULES[target], target, "is_valid"), F.col(target)).alias("value"),
+            )
+            for target, source in REPAIRS.items()
+        ]
+    )
+    counts = raw.select(F.inline(known)).dropna().groupBy("target", "source", "value").agg(F.count("*").alias("n"))
+    usual = materialize(
+        counts.groupBy("target", "source").agg(F.min(F.struct(-F.col("n"), "value")).getField("value").alias("value")),
+        "usual-values",
+    )
+    filled = raw
+    for target, source in REPAIRS.items():
+        values = usual.where(F.col("target") == target).select(
+            F.col("source").alias(f"_{target}_source"), F.col("value").alias(f"_{target}")
+        )
+        # only cells that need a value look for one
+        lacking = F.when(~cell(RULES[target], target, "is_valid"), cell(RULES[source], source, "typed"))
+        filled = filled.join(values, lacking == F.col(f"_{target}_source"), "left")
+    names = F.array_compact(F.array(*[F.when(F.col(f"_{t}").isNotNull(), F.lit(t)) for t in sorted(REPAIRS)]))
+    filled = filled.select(
+        *[F.coalesce(f"_{c}", c).alias(c) if c in REPAIRS else F.col(c) for c in schema.COLUMNS], names.alias("repaired")
+    )
+    usable = filled.filter(quality.is_usable(RULES, schema.REQUIRED))
+    return materialize(usable.select(*[cell(r, c, "typed").alias(c) for c, r in RULES.items()], "repaired"), "repaired-complaints")
+
+
 # ---------------------------------------------------------------- copies and repeated numbers
 
 

@@ -166,6 +166,30 @@ FROM ({_ALIGN_INCOME}) GROUP BY borough"""
 )
 
 
+def complaints_per_capita(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
+    """Clean complaints per 100,000 residents, per borough and report year.
+
+    Years without a population estimate are left out. Of several estimates for a
+    borough and year the largest counts.
+    """
+    dated = reports.dated_frame(spark, root, clean).filter(F.col("BORO_NM").isNotNull())
+    counts = summaries.count_by(dated, {"borough": "BORO_NM", "year": "year"})
+    residents = tables.borough_population(spark, root).select(F.upper("borough").alias("borough"), "year", "population")
+    residents = series.largest_per_key(residents.where("population > 0"), ["borough", "year"], "population")
+    return series.align(counts, residents, ["borough", "year"]).withColumn(
+        "per_100k", F.col("n") * 100_000 / F.col("population")
+    )
+
+
+COMPLAINTS_PER_CAPITA_SQL = with_clean(
+    f"""SELECT c.borough, c.year, CAST(c.n AS BIGINT) AS n, p.population, c.n * 100000 / p.population::DOUBLE AS per_100k
+FROM (SELECT BORO_NM AS borough, year, count(*) AS n FROM {DATED} GROUP BY 1, 2) c
+JOIN (SELECT upper(borough) AS borough, year, max(population) AS population
+      FROM borough_population GROUP BY 1, 2) p
+  ON c.borough = p.borough AND c.year = p.year AND p.population > 0"""
+)
+
+
 def align_wind(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Daily clean complaint count of 2016 next to the day's average wind speed."""
     daily = reports.daily_counts(reports.clean_input(spark, root, clean), DAILY_YEAR)

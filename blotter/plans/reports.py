@@ -580,10 +580,9 @@ def approx_distinct_numbers_by_precinct(spark: SparkSession, root: str, clean: D
     )
 
 
-# Misra-Gries counters: the estimate undercounts by at most N / 401 (0.25% of
-# the clean rows), so reporting from 1.5% returns every class at 2% or more
-# and none below 1%.
-FREQUENT_COUNTERS = 400
+# A sketch of 4096 values errs by less than 0.25% of the clean rows, so reporting
+# from 1.5% returns every class at 2% or more and none below 1%.
+TRACKED_OFFENSES = 4096
 FREQUENT_REPORT_SHARE = 0.015
 
 
@@ -593,7 +592,7 @@ def approx_top_offenses(spark: SparkSession, root: str, clean: DataFrame | None
         clean_input(spark, root, clean),
         F.col("OFNS_DESC"),
         min_share=FREQUENT_REPORT_SHARE,
-        counters=FREQUENT_COUNTERS,
+        tracked=TRACKED_OFFENSES,
         value_name="offense",
     )
 

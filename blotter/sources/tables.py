@@ -28,6 +28,14 @@ INCOME_SCHEMA = StructType(
     ]
 )
 
+POPULATION_SCHEMA = StructType(
+    [
+        StructField("borough", StringType(), True),
+        StructField("year", IntegerType(), True),
+        StructField("population", LongType(), True),
+    ]
+)
+
 UNEMPLOYMENT_SCHEMA = StructType(
     [
         StructField("year", IntegerType(), True),
@@ -73,6 +81,11 @@ def borough_income(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "borough_income", INCOME_SCHEMA)
 
 
+def borough_population(spark: SparkSession, root: str) -> DataFrame:
+    """Residents per borough (title case) and year; NULL where there is no estimate."""
+    return read_table(spark, root, "borough_population", POPULATION_SCHEMA)
+
+
 def unemployment(spark: SparkSession, root: str) -> DataFrame:
     """Monthly unemployment rate with head counts as grouped text."""
     return read_table(spark, root, "unemployment", UNEMPLOYMENT_SCHEMA)

@@ -13,7 +13,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("complaints", "borough_income", "unemployment", "weather")
+TABLES = ("complaints", "borough_income", "borough_population", "unemployment", "weather")
 
 
 class Duck:

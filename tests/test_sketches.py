@@ -15,17 +15,28 @@ def test_frequent_values_bounds(spark):
     # Made-up skewed values: one holds a third of the rows, a long tail of rare ones.
     values = ["hot"] * 3000 + ["warm"] * 900 + ["mild"] * 250 + [f"rare{i}" for i in range(4850)]
     df = spark.createDataFrame([(v,) for v in values], "v string").repartition(7)
-    counters = 50
+    tracked = 1024
     got = {
         r["value"]: r["n_est"]
-        for r in sketches.frequent_values(df, F.col("v"), min_share=0.02, counters=counters).collect()
+        for r in sketches.frequent_values(df, F.col("v"), min_share=0.02, tracked=tracked).collect()
     }
     exact = Counter(values)
     total = len(values)
-    bound = total / (counters + 1)
+    bound = 4 * total / tracked
     assert set(got) == {"hot", "warm", "mild"}
     for v, est in got.items():
-        assert exact[v] - bound <= est <= exact[v]
+        assert abs(est - exact[v]) <= bound
+
+
+def test_frequent_values_of_nothing(spark):
+    df = spark.createDataFrame([(None,)], "v string")
+    assert sketches.frequent_values(df, F.col("v"), min_share=0.02, tracked=64).collect() == []
+
+
+def test_empty_text_is_a_value(spark):
+    df = spark.createDataFrame([("", None), ("a", None), ("b", None), (None, None)], "v string, w string")
+    got = {r["column_name"]: r["distinct_est"] for r in sketches.approx_distinct_columns(df, ["v", "w"]).collect()}
+    assert round(got["v"]) == 3 and got["w"] == 0
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
