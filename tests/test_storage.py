@@ -89,9 +89,9 @@ def test_ingest_sets_ragged_lines_aside(spark):
     with open(os.path.join(folder, "delivery.csv"), "w") as fh:
         fh.write("\n".join(lines) + "\n")
     out = folder + "/table"
-    good = storage.ingest_complaints_csv(spark, folder + "/delivery.csv", out)
+    good = storage.ingest_complaints_csv(spark, folder + "/delivery.csv", out, folder + "/broken")
     assert sorted(r["CMPLNT_NUM"] for r in good.collect()) == ["1", "4"]
-    bad = spark.read.parquet(out + "/line_ok=false").collect()
+    bad = spark.read.parquet(folder + "/broken").collect()
     assert sorted(r["CMPLNT_NUM"] for r in bad) == ["2", "3"]
 
 
@@ -125,7 +125,7 @@ def test_line_breaks_in_cells_stay_in_their_record(spark):
     files.write_csv(_raw(spark, rows), folder + "/csv")
     assert storage.ragged_lines(spark, folder + "/csv").count() == 0
     assert files.count_csv_records(spark, folder + "/csv") == 1
-    loaded = storage.ingest_complaints_csv(spark, folder + "/csv", folder + "/loaded").collect()
+    loaded = storage.ingest_complaints_csv(spark, folder + "/csv", folder + "/loaded", folder + "/broken").collect()
     assert [r["OFNS_DESC"] for r in loaded] == ["PETIT\nLARCENY"]
     _raw(spark, rows).write.parquet(folder + "/complaints.parquet")
     top = reports.top_five_offenses_per_borough(spark, folder).collect()
