@@ -109,14 +109,8 @@ def matches(documents: DataFrame, sought: DataFrame, slack: int = 0) -> DataFram
     )
 
 
-def contamination_report(documents: DataFrame, benchmark: DataFrame, length: int = PHRASE) -> DataFrame:
-    """Per document: its words, those inside any phrase of a test text, and whose.
-
-    Needs doc_id and text, and item_id and text. Returns doc_id, n_words, n_hit,
-    n_items, items_sha256 (of the item ids, sorted as text and joined by commas)
-    and contaminated: at least one word in ONE_IN is hit. NULL texts have no
-    words; a NULL item id counts as no item. Repeated rows get a row each.
-    """
+def _report(documents: DataFrame, benchmark: DataFrame, length: int) -> DataFrame:
+    """The columns of :func:`contamination_report` after ``row``, a number per distinct (doc_id, text)."""
     sought = materialize(phrases(benchmark, length), "phrases")
     found = materialize(matches(documents, sought).select("row", "start", "length", "phrase"), "matches")
     # overlapping matches count a word once: each adds what lies beyond those before it
@@ -145,6 +139,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, length: int
         .select("row", "doc_id", _word_count(_words(F.col("text"))).alias("n_words"))
         .join(hit.join(items, "row", "left"), "row", "left")
         .select(
+            "row",
             "doc_id",
             "n_words",
             n_hit.alias("n_hit"),
@@ -155,6 +150,23 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, length: int
     )
 
 
+def contamination_report(documents: DataFrame, benchmark: DataFrame, length: int = PHRASE) -> DataFrame:
+    """Per document: its words, those inside any phrase of a test text, and whose.
+
+    Needs doc_id and text, and item_id and text. Returns doc_id, n_words, n_hit,
+    n_items, items_sha256 (of the item ids, sorted as text and joined by commas)
+    and contaminated: at least one word in ONE_IN is hit. NULL texts have no
+    words; a NULL item id counts as no item. Repeated rows get a row each.
+    """
+    return _report(documents, benchmark, length).drop("row")
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, length: int = PHRASE) -> DataFrame:
+    """The documents that aren't contaminated, with all their columns; an id may be NULL or repeated."""
+    found = _report(documents, benchmark, length).where("contaminated").select("row").distinct()
+    return documents.join(found, F.xxhash64("doc_id", "text") == found["row"], "left_anti")
+
+
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document is text of the benchmark, and whether it is too much.
 

@@ -304,14 +304,8 @@ def _dealt(rows: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The group of every document under links of similar word n-gram sets.
-
-    Two documents link when their sets' Jaccard similarity is at least
-    ``percent`` hundredths. Returns doc_id, n_shingles (the set's size) and
-    component_id, the smallest doc_id reachable by links. NULL texts and texts
-    without words link with nothing; repeated rows are kept and link.
-    """
+def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every document's group, stored: row (a number per distinct doc_id and text), doc_id, size, and root, the group."""
     key = F.xxhash64("doc_id", "text").alias("row")
     texts = documents.select(key, "text")
     described = texts.mapInArrow(
@@ -363,10 +357,21 @@ def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int
         .applyInArrow(_compare(percent), "a long, b long")
     )
     linked = components(links)
-    id_type = documents.schema["doc_id"].dataType
     ids = documents.select(key, "doc_id").join(described.select("row", "size", "node").distinct(), "row")
     grouped = ids.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = materialize(grouped, "groups")
+    return materialize(grouped.select("row", "doc_id", "size", "root"), "groups")
+
+
+def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """The group of every document under links of similar word n-gram sets.
+
+    Two documents link when their sets' Jaccard similarity is at least
+    ``percent`` hundredths. Returns doc_id, n_shingles (the set's size) and
+    component_id, the smallest doc_id reachable by links. NULL texts and texts
+    without words link with nothing; repeated rows are kept and link.
+    """
+    id_type = documents.schema["doc_id"].dataType
+    smallest = _grouped(documents, words, percent)
     lowest = smallest.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return smallest.join(lowest, "root", "left").select(
         "doc_id",
@@ -375,6 +380,29 @@ def near_duplicate_groups(documents: DataFrame, words: int = WORDS, percent: int
     )
 
 
+def drop_near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """One document of each group of near-duplicates, with all its columns.
+
+    The one with the smallest doc_id stays; one without an id only where none of
+    the group has any. Rows that repeat both doc_id and text are one document.
+    Texts without words are no duplicates of each other, so of those only
+    repeats of the same id go.
+    """
+    groups = _grouped(documents, words, percent)
+    linked = groups.where("size > 0")
+    best = linked.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("best"))
+    others = linked.join(best.select("root", F.col("best.row").alias("kept")), "root").where("row != kept")
+    others = others.select("row").distinct()
+    key = F.xxhash64("doc_id", "text")
+    kept = documents.join(others, key == others["row"], "left_anti")
+    repeated = groups.where("size > 0 OR doc_id IS NOT NULL").groupBy("row").count().where("count > 1").select("row")
+    repeated = materialize(repeated, "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    copies = kept.join(repeated, key == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, key == repeated["row"], "left_anti").unionByName(copies)
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word n-grams, similarity of 0.85 or more.
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from blotter.llm import contamination, fingerprints, html, jaccard, licenses, packing, repeats, tokens, toxicity, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, size int"
@@ -89,6 +90,23 @@ def test_near_duplicate_groups(documents, empty, n, percent):
     assert jaccard.near_duplicate_groups(empty).count() == 0
 
 
+def test_stages_keep_one_of_repeated_rows(spark, tmp_path):
+    texts = made_up_texts()
+    near, other, tested = texts[7], texts[11], texts[8]
+    rows = [(1, texts[5]), (1, texts[5]), (2, near), (None, near), (None, other), (None, other), (None, tested), (3, tested + " x")]
+    rows += [(4, ""), (4, ""), (None, None), (None, None)]
+    documents = spark.createDataFrame([(i, t, None, "s", len(t or ""), "x", 1) for i, t in rows], SCHEMA).repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    found = Counter((r["doc_id"], r["text"]) for r in kept.collect())
+    assert found == Counter([(1, texts[5]), (None, other), (3, tested + " x"), (4, ""), (None, None), (None, None)])
+    assert kept.columns == documents.columns
+    cut = by_id(corpus_pipeline.cut_repeats(spark, kept, ""))
+    assert cut[1]["text"] == texts[5]
+    spark.createDataFrame([(1, tested)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_contaminated(spark, documents, str(tmp_path))
+    assert Counter((r["doc_id"], r["text"]) for r in clean.collect()) == Counter(r for r in rows if tested not in (r[1] or ""))
+
+
 def test_signature_trees_lose_no_link():
     rng = np.random.default_rng(5)
     base = rng.integers(0, 2**62, 200)
