@@ -3,7 +3,8 @@
 The lexicon is learned from labelled documents: words, and beginnings of words,
 that toxic documents hold far more often than others, besides a few common
 insults. It is stored as a trie. A word is looked up by running its Levenshtein
-automaton over the trie, so a term is found with an edit, too. Every hit is
+automaton over the trie, so a term is found with an edit, too, unless the word
+is an ordinary one that only looks alike. Every hit is
 then weighed by the words around it: less inside quotation marks or after a
 verb of reporting, more beside other hits or a direct address. A logistic
 regression turns a document's weights into a score.
@@ -45,6 +46,11 @@ INSULTS = (
     "asshole bastard bitch clown cretin disgusting dumbass idiot imbecile loser moron "
     "pathetic scum stupid trash worthless"
 ).split()
+#: Ordinary English words one edit from an insult; the labelled documents tell more of them.
+LOOKALIKES = (
+    "apathetic batch birch boron botch brash bustard butch closer cretan crash crown ditch hitch idiom laser loner "
+    "looser loses lover lower pitch poser thrash witch"
+).split()
 REPORTING = frozenset("said says say wrote writes called calls quoted quote quotes reported allegedly word words term".split())
 ADDRESS = frozenset("you your youre you're u ur yourself".split())
 
@@ -53,14 +59,21 @@ _SEPARATORS = bytes.maketrans(_SIGNS, b" " * len(_SIGNS))
 
 
 class Trie:
-    """Terms with weights; a term ending in ``*`` stands for all words beginning so."""
+    """Terms with weights; a term ending in ``*`` stands for all words beginning so.
+
+    A term of weight 0 is an ordinary word, never taken for another term's misspelling.
+    """
 
     def __init__(self, terms: dict[str, float]):
         self.next: list[dict[str, int]] = [{}]
         self.word: dict[int, float] = {}
         self.beginning: dict[int, float] = {}
+        self.long: dict[int, float] = {}
         self.heads, self.tails = set(), set()
+        self.ordinary = {term for term, weight in terms.items() if not weight}
         for term, weight in terms.items():
+            if not weight:
+                continue
             letters, node = term.rstrip("*"), 0
             for letter in letters:
                 if letter not in self.next[node]:
@@ -69,8 +82,10 @@ class Trie:
                 node = self.next[node][letter]
             (self.beginning if term.endswith("*") else self.word)[node] = weight
             if not term.endswith("*") and len(letters) >= FUZZY_LENGTH:
-                self.heads.add(letters[:2])
-                self.tails.add(letters[-2:])
+                self.long[node] = weight
+                self.heads.add(letters[: len(letters) // 2])
+                self.tails.add(letters[len(letters) // 2 :])
+        self.halves = sorted({len(half) for half in self.heads | self.tails})
 
     def exact(self, word: str) -> float:
         """The largest weight among the terms that the word is or begins with."""
@@ -85,10 +100,13 @@ class Trie:
     def within_one_edit(self, word: str) -> float:
         """The largest weight of a whole-word term at edit distance 0 or 1.
 
+        Short terms count only for words with other signs than letters in them.
+
         A state of the word's Levenshtein automaton is a position in the word and
         the edits made so far; its states and the trie's nodes advance together.
         """
         n, best = len(word), 0.0
+        terms = self.long if word.isalpha() else self.word
         todo, seen = [(0, 0, 0)], set()
         while todo:
             state = todo.pop()
@@ -96,8 +114,8 @@ class Trie:
                 continue
             seen.add(state)
             node, at, edits = state
-            if at + (1 - edits) >= n and node in self.word:
-                best = max(best, self.word[node])
+            if at + (1 - edits) >= n and node in terms:
+                best = max(best, terms[node])
             for letter, child in self.next[node].items():
                 if at < n and word[at] == letter:
                     todo.append((child, at + 1, edits))
@@ -113,8 +131,10 @@ class Trie:
         """The word's weight; a misspelled term counts somewhat less than the term."""
         if found := self.exact(word):
             return found
-        # one edit leaves the first two letters of a longer term or its last two as they are
-        if len(word) >= FUZZY_LENGTH and (word[:2] in self.heads and word[-2:] in self.tails or not word.isalpha()):
+        if len(word) < FUZZY_LENGTH or word in self.ordinary:
+            return 0.0
+        # one edit leaves the first half of a term or its second half as it is
+        if not word.isalpha() or any(word[:n] in self.heads or word[-n:] in self.tails for n in self.halves):
             return 0.7 * self.within_one_edit(word)
         return 0.0
 
@@ -169,7 +189,10 @@ def features(texts: pa.Array, trie: Trie, known: dict[str, float]) -> np.ndarray
 
 
 def learn_terms(labelled: DataFrame) -> dict[str, float]:
-    """Terms of toxic documents with their log-odds as weights, from rows of text and toxic."""
+    """Terms of toxic documents with their log-odds as weights, from rows of text and toxic.
+
+    Ordinary words that look like a misspelled term are added with a weight of 0.
+    """
 
     def counted(rows: DataFrame, wanted: frozenset[str] | None = None) -> DataFrame:
         """In how many of the texts each term occurs (of the wanted terms, if given)."""
@@ -191,13 +214,15 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
     support = max(MIN_SUPPORT, MIN_SHARE * totals.get(1, 0))
     toxic = {r["term"]: r["n"] for r in counted(labelled.where("toxic = 1")).where(F.col("n") >= support).collect()}
     clean = {r["term"]: r["n"] for r in counted(labelled.where("toxic = 0"), frozenset(toxic)).collect()}
-    odds = {
-        term: log((n + 0.5) / (totals.get(1, 0) + 1)) - log((clean.get(term, 0) + 0.5) / (totals.get(0, 0) + 1))
-        for term, n in toxic.items()
-    }
+
+    def log_odds(in_toxic: int, in_clean: int) -> float:
+        return log((in_toxic + 0.5) / (totals.get(1, 0) + 1)) - log((in_clean + 0.5) / (totals.get(0, 0) + 1))
+
+    odds = {term: log_odds(n, clean.get(term, 0)) for term, n in toxic.items()}
     best = sorted((t for t in odds if odds[t] >= MIN_LOG_ODDS), key=lambda t: (-odds[t] * sqrt(toxic[t]), t))
     found = {t: (odds[t], toxic[t]) for t in best[: 4 * MAX_TERMS]}
     kept: dict[str, float] = {}
+    spelled: dict[str, float] = {}  # covered by a beginning, but needed whole to find their misspellings
     for term, (weight, support) in found.items():
         letters = term.rstrip("*")
         # as specific as possible: a beginning gives way to a longer term that
@@ -212,8 +237,30 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
         )
         if not covered and not (term.endswith("*") and longer):
             kept[term] = weight
+        elif not term.endswith("*") and len(term) >= FUZZY_LENGTH:
+            spelled[term] = weight
     strongest = max(kept.values(), default=5.0)
-    return dict(list(kept.items())[:MAX_TERMS]) | {w: max(kept.get(w, 0.0), strongest) for w in INSULTS}
+    terms = spelled | dict(list(kept.items())[:MAX_TERMS]) | {w: max(kept.get(w, 0.0), strongest) for w in INSULTS}
+    trie = Trie(terms)
+
+    def count_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[tuple[str, int]] = Counter()
+        alike: dict[str, bool] = {}
+        for batch in batches:
+            for words, label in zip(words_of(batch.column(0)).to_pylist(), batch.column(1).to_pylist()):
+                for word in {w.strip("*@$'") for w in words}:
+                    if word not in alike:
+                        alike[word] = trie.weight(word) > 0 and not trie.exact(word)
+                    if alike[word]:
+                        counts[word, label] += 1
+        rows = [(word, n * (label == 1), n * (label == 0)) for (word, label), n in counts.items()]
+        columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int64()))]
+        yield pa.record_batch(columns, names=["word", "toxic", "clean"])
+
+    alike = labelled.select("text", "toxic").mapInArrow(count_alike, "word string, toxic long, clean long")
+    alike = alike.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).collect()
+    ordinary = {r["word"] for r in alike if r["clean"] and log_odds(r["toxic"], r["clean"]) < MIN_LOG_ODDS}
+    return terms | dict.fromkeys((ordinary | set(LOOKALIKES)) - set(terms), 0.0)
 
 
 def _regression(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:

@@ -239,6 +239,22 @@ def test_toxicity_learns_and_forgives_typing(spark, data_dir):
     assert right > 0.97 and scored[scored["toxic"] == 1]["predicted"].mean() > 0.85
 
 
+def test_toxic_terms_are_found_with_any_one_edit(spark):
+    # misspellings made up for the test
+    trie = toxicity.Trie(dict.fromkeys(toxicity.INSULTS, 5.0) | {"closer": 0.0})
+    letters = "aeknz"
+    for term in (t for t in toxicity.INSULTS if len(t) > toxicity.FUZZY_LENGTH):
+        for i in range(len(term) + 1):
+            edited = {term[:i] + x + term[i + k :] for x in letters for k in (0, 1)} | {term[:i] + term[i + 1 :]}
+            assert all(trie.weight(word) > 0 for word in edited)
+    assert all(trie.weight(word) > 0 for word in ("ediot", "morom")) and trie.weight("closer") == 0
+    # a beginning covers the learned word, whose misspellings count all the same; "krobbler" is an ordinary word
+    rows = [("you grobbler there", 1), ("you grobblest there", 1)] * 20 + [("a krobbler on the hill", 0), ("a fine day", 0)] * 40
+    learned = toxicity.Trie(toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int")))
+    assert learned.weight("grobblers") > 0 and learned.weight("zrobbler") > 0 and learned.weight("grobblezt") > 0
+    assert learned.weight("krobbler") == learned.weight("witch") == 0
+
+
 def test_licenses(documents):
     model = licenses.train(["the sun shone on the river all day"] * 50)
     assert model.classify("foo. Released under the MIT License.")[0] == "mit"
