@@ -31,6 +31,8 @@ HOLDS = 0.8
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never read.
 SILENT = frozenset("script style noscript template head title svg math iframe object canvas audio video".split())
+#: What a page's head can hold; anything else ends it, as its end tag may be left out.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements around the article, never part of it.
 AROUND = frozenset("nav aside form button select textarea menu dialog".split())
 #: Around the article too, but may also open or close the article itself.
@@ -72,6 +74,8 @@ class Page(HTMLParser):
         self.tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.silent and tag not in HEAD:
+            self._close_head(tag)
         if tag in BLOCKS:
             self._end_line()
             self._close_implied(tag)
@@ -90,6 +94,15 @@ class Page(HTMLParser):
         self.tag_of.append(tag)
         self.silent += tag in SILENT
 
+    def _close_head(self, tag: str) -> None:
+        """The body, or anything that a head cannot hold, ends an open head."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] == "head":
+                self._close_from(i)
+                return
+            if tag != "body":
+                return
+
     def _close_implied(self, tag: str) -> None:
         """A new block ends an open paragraph, a new list item an open one."""
         ends = {"p"} | ({tag} if tag in ("li", "dt", "dd", "tr") else set())
@@ -114,6 +127,8 @@ class Page(HTMLParser):
         del self.open[i:]
 
     def handle_data(self, data: str) -> None:
+        if self.silent and not data.isspace():
+            self._close_head("")
         if not self.silent:
             self.text.append(data)
 

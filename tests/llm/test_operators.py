@@ -225,6 +225,12 @@ def test_main_text():
     assert [html.main_text(t) for t in (None, "", "<script>x</script>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_without_the_end_of_the_head():
+    head = "<html><head><title>T</title><script>x()</script><noscript><img></noscript><template><p>no</p></template>"
+    for start in ("<body><p>", "<p>", "<b>", ""):
+        assert html.main_text(head + start + "Some text.") == "Some text."
+
+
 def test_toxicity_learns_and_forgives_typing(spark, data_dir):
     trie = toxicity.Trie({"stupid": 5.0, "lowei*": 4.0})
     assert trie.weight("stupid") == 5 and trie.weight("loweiens") == 4 and 0 < trie.weight("stuppid") < 5
