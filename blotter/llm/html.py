@@ -5,7 +5,8 @@ lines, one per block element, each with its text and its number of tags. The
 text-to-tag ratio of the lines is smoothed with a Gaussian, and lines above a
 threshold form the content clusters. The element that holds the clusters is the
 article; its lines are returned, short ones too, except for parts that their
-markup names as menus, forms, adverts, comments and the like.
+markup names as menus, forms, adverts, comments and the like. Where a name only
+hints at such a part, the clusters decide.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ THRESHOLD = 0.5
 #: Share of the clusters' text that the article element has to hold.
 HOLDS = 0.8
 
+#: Share of its own text that a part with a doubtful name needs in clusters to stay.
+DENSE = 0.5
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never read.
 SILENT = frozenset("script style noscript template head title svg math iframe object canvas audio video".split())
@@ -49,9 +53,39 @@ NAMES = frozenset(
     "newsletter subscribe subscription signup login search share sharing social related recommended "
     "comment comments disqus respond reply replies".split()
 )
+#: Words that say nothing more in such a name, as in ``comment-list``.
+PLACES = frozenset("area bar block box container inner item items left links list outer right top bottom wrap wrapper".split())
+#: Elements that a name can mark for certain; ids of sections, headings and paragraphs come from their titles.
+BOXES = EDGES | frozenset("section div td ul ol dl table".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WORD = re.compile(r"[a-z]+")
 
 
+def names_other_part(tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> bool | None:
+    """Whether an element is named as no part of the article: True for certain, False perhaps, else None.
+
+    ``inside`` an article or main element, only whole names count, and headers and footers belong to it.
+    """
+    found = None
+    if tag in HEADINGS:
+        return found
+    for attribute, value in attrs:
+        if not value or attribute not in ("class", "id", "role"):
+            continue
+        if attribute == "id" and (tag == "section" or tag not in BOXES):
+            continue
+        for name in value.lower().split():
+            words = set(_WORD.findall(name))
+            if NAMES.isdisjoint(words - {"header", "footer", "masthead"} if inside else words):
+                continue
+            whole = words <= NAMES | PLACES
+            if whole and tag in BOXES:
+                return True
+            if whole or not inside:
+                found = False
+    return found
+
+
 class Page(HTMLParser):
     """Folds parser events into lines of text with the elements around them."""
 
@@ -62,14 +96,16 @@ class Page(HTMLParser):
         self.text: list[str] = []
         self.tags = 0
         self.silent = 0
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.named: dict[int, bool] = {}  # elements named as other parts: for certain, or perhaps
+        self.lines: list[tuple[str, int, tuple[int, ...], tuple[int, ...]]] = []
 
     def _end_line(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text and not (self.open and self.open[-1][2]):
                 holders = tuple(n for tag, n, _ in self.open if tag in HOLDERS)
-                self.lines.append((text, self.tags, holders))
+                named = tuple(n for _, n, _ in self.open if n in self.named)
+                self.lines.append((text, self.tags, holders, named))
             self.text = []
         self.tags = 0
 
@@ -86,10 +122,11 @@ class Page(HTMLParser):
             return
         outside = bool(self.open) and self.open[-1][2]
         if not outside and tag not in ("html", "body", "article", "main"):
-            outside = tag in AROUND or (tag in EDGES and not any(t in ("article", "main") for t, _, _ in self.open))
-            for name, value in attrs:
-                if value and name in ("class", "id", "role") and not NAMES.isdisjoint(_WORD.findall(value.lower())):
-                    outside = True
+            inside = any(t in ("article", "main") for t, _, _ in self.open)
+            outside = tag in AROUND or (tag in EDGES and not inside)
+            named = names_other_part(tag, attrs, inside)
+            if named is not None:
+                self.named[len(self.tag_of)] = named
         self.open.append((tag, len(self.tag_of), outside))
         self.tag_of.append(tag)
         self.silent += tag in SILENT
@@ -145,6 +182,33 @@ def smoothed(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     return total / np.convolve(np.ones(len(ratios)), weights)[reach : reach + len(ratios)]
 
 
+def clusters(lines: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Every line's length, and whether it lies in a cluster of dense text."""
+    size = np.array([len(line[0]) for line in lines], float)
+    ratio = smoothed(size / np.array([line[1] + 1 for line in lines]))
+    return size, ratio >= THRESHOLD * ratio.mean()
+
+
+def without_other_parts(page: Page) -> list[tuple]:
+    """The page's lines but those of elements named as other parts.
+
+    An element stays if it holds the clusters, so that its name speaks of the whole
+    page, or if its name is doubtful and most of its own text lies in clusters.
+    """
+    if not any(line[3] for line in page.lines):
+        return page.lines
+    size, content = clusters(page.lines)
+    total: Counter[int] = Counter()
+    dense: Counter[int] = Counter()
+    for line, n, good in zip(page.lines, size, content):
+        for element in line[3]:
+            total[element] += n
+            dense[element] += n * good
+    most = HOLDS * size[content].sum()
+    gone = {e for e in total if dense[e] < most and (page.named[e] or dense[e] < DENSE * total[e])}
+    return [line for line in page.lines if gone.isdisjoint(line[3])]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks joined by line breaks; empty if there is none."""
     if not html:
@@ -152,22 +216,21 @@ def main_text(html: str | None) -> str:
     page = Page()
     page.feed(html)
     page.close()
-    if not page.lines:
+    lines = without_other_parts(page)
+    if not lines:
         return ""
-    size = np.array([len(text) for text, _, _ in page.lines], float)
-    ratio = smoothed(size / np.array([tags + 1 for _, tags, _ in page.lines]))
-    content = ratio >= THRESHOLD * ratio.mean()
+    size, content = clusters(lines)
     held: Counter[int] = Counter()
-    for (_, _, holders), n, good in zip(page.lines, size, content):
+    for (_, _, holders, _), n, good in zip(lines, size, content):
         if good:
             for element in holders:
                 held[element] += n
     most = HOLDS * size[content].sum()
     article = max((e for e, n in held.items() if n >= most), default=None)
     if article is not None:
-        around = next(h[: h.index(article) + 1] for _, _, h in page.lines if article in h)
+        around = next(h[: h.index(article) + 1] for _, _, h, _ in lines if article in h)
         article = next((e for e in around if page.tag_of[e] in ("article", "main")), article)
-    return "\n".join(text for text, _, holders in page.lines if article is None or article in holders)
+    return "\n".join(text for text, _, holders, _ in lines if article is None or article in holders)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

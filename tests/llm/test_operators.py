@@ -231,6 +231,22 @@ def test_main_text_without_the_end_of_the_head():
         assert html.main_text(head + start + "Some text.") == "Some text."
 
 
+def test_main_text_keeps_parts_whose_names_only_sound_like_others():
+    long = "The text of this part goes on for quite a while, as that of an article does."
+    part = (
+        f'<h2 id="related-work">Related work</h2><p>{long}</p><section id="search-methods"><h2>Search</h2><p>{long}</p></section>'
+        f'<p class="notice-period">{long}</p>'
+    )
+    other = '<div class="comment-list"><p>First!</p></div><div class="ad">Buy</div><ul class="share"><li>Send</li></ul>'
+    text = f"Related work\n{long}\nSearch\n{long}\n{long}"
+    assert html.main_text(f"<body><div>{part}{other}</div>") == text
+    assert html.main_text(f"<body><div class='site-header widget'><div>{part}{other}</div></div>") == text
+    page = f'<article><header class="entry-header"><h1>Title</h1></header>{part}{other}</article>'
+    assert html.main_text(f"<body>{page}") == f"Title\n{text}"
+    links = "".join(f'<li><a href="/{i}">Post {i}</a></li>' for i in range(9))
+    assert html.main_text(f'<body><div>{part}<div class="related-posts"><ul>{links}</ul></div></div>') == text
+
+
 def test_toxicity_learns_and_forgives_typing(spark, data_dir):
     trie = toxicity.Trie({"stupid": 5.0, "lowei*": 4.0})
     assert trie.weight("stupid") == 5 and trie.weight("loweiens") == 4 and 0 < trie.weight("stuppid") < 5
