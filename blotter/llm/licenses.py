@@ -4,7 +4,8 @@ A logistic regression over words and word pairs tells licence families apart. It
 is trained here, on variations of the statements below and on ordinary
 paragraphs of the collection as the unknown class, and its probabilities are
 calibrated on held-out ones. A prediction counts once the paragraph also holds
-most of a known statement of that family.
+most of a known statement of that family. Wrapped lines, also those of a comment
+in source code, are joined to paragraphs first.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +91,7 @@ OTHER = [
 ]
 UNKNOWN = "unknown"
 FAMILIES = [*STATEMENTS, UNKNOWN]
-#: Every statement above has one of these, so other paragraphs need no model.
+#: A paragraph with one of these mentions a licence, even if it states none.
 CUES = r"(?i)licen[cs]e|rights reserved|public domain|permission is|redistribut|public license"
 #: Ordinary paragraphs taken from the collection as examples of the unknown class, at most.
 FIT_PARAGRAPHS = 1_000
@@ -97,7 +99,28 @@ FIT_PARAGRAPHS = 1_000
 VARIATIONS = 25
 #: Share of a statement's word pairs that a paragraph needs to confirm a prediction.
 CONFIRMED = 0.6
+#: Words of a paragraph that are judged at a time; half of them are judged again with the next ones.
+STRETCH = 60
 _WORD = re.compile(r"[a-z]+(?:\d+(?![\d.]))?")
+_COMMENT = re.compile(r"(?i)^\W*(?:(?:dnl|rem)\b\W*)?")
+_SENTENCE_END = re.compile(r"[.!?]\W*$")
+
+
+def paragraphs(text: str) -> Iterator[str]:
+    """A text's paragraphs, their lines joined and without comment signs.
+
+    A paragraph ends at a line without words, or where a line ends with a sentence.
+    """
+    lines: list[str] = []
+    for line in text.splitlines():
+        words = _COMMENT.sub("", line)
+        if words:
+            lines.append(words)
+        if lines and (not words or _SENTENCE_END.search(words)):
+            yield " ".join(lines)
+            lines = []
+    if lines:
+        yield " ".join(lines)
 
 
 def grams(text: str) -> set[str]:
@@ -111,6 +134,29 @@ def _pairs(text: str) -> set[str]:
     return {g for g in found if " " in g} or found
 
 
+def telling_words() -> str:
+    """An expression for words of which every text that confirms a statement has one.
+
+    A statement's most specific words are taken, until the word pairs without any
+    of them are too few to confirm it.
+    """
+    families: dict[str, set[str]] = {}
+    for family, texts in STATEMENTS.items():
+        for word in _WORD.findall(" ".join(texts).lower()):
+            families.setdefault(word, set()).add(family)
+    chosen: set[str] = set()
+    for pairs in (_pairs(s) for texts in STATEMENTS.values() for s in texts):
+        words = sorted({w for pair in pairs for w in pair.split()}, key=lambda w: (len(families[w]) > 3, -len(w), w))
+        for word in words:
+            if sum(chosen.isdisjoint(pair.split()) for pair in pairs) < ceil(CONFIRMED * len(pairs)):
+                break
+            chosen.add(word)
+    return rf"(?i)(?:^|[^a-z])(?:{'|'.join(sorted(chosen))})(?:[^a-z]|$)"
+
+
+TELLING = telling_words()
+
+
 class LicenseModel:
     """Softmax regression over the statements' word n-grams, with its temperature."""
 
@@ -139,6 +185,15 @@ class LicenseModel:
         return UNKNOWN, float(p[-1])
 
 
+    def families(self, paragraph: str) -> list[tuple[str, float]]:
+        """The licence families that a paragraph of any length states, with their probabilities."""
+        words = paragraph.split()
+        starts = range(0, max(len(words) - STRETCH // 2, 1), STRETCH // 2)
+        parts = (" ".join(words[k : k + STRETCH]) for k in starts)
+        found = (self.classify(part) for part in parts if re.search(TELLING, part))
+        return [(family, p) for family, p in found if family != UNKNOWN]
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     e = np.exp(scores - scores.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
@@ -207,14 +262,18 @@ def scan(documents: DataFrame, model: LicenseModel) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cued = pc.fill_null(pc.match_substring_regex(batch.column(1).cast(pa.string()), CUES), False)
+            cued = pc.fill_null(pc.match_substring_regex(batch.column(1).cast(pa.string()), f"{CUES}|{TELLING}"), False)
             families, counts, best = [""] * batch.num_rows, [0] * batch.num_rows, [0.0] * batch.num_rows
+            known: list[set[str]] = [set() for _ in families]
             for i in np.flatnonzero(cued.to_numpy(zero_copy_only=False)).tolist():
-                lines = [t for t in batch.column(1)[i].as_py().splitlines() if re.search(CUES, t)]
-                found = [shared.value.classify(t) for t in lines]
-                known = [(f, p) for f, p in found if f != UNKNOWN]
-                families[i] = ",".join(sorted({f for f, _ in known or found}))
-                counts[i], best[i] = len(known), max((p for _, p in known), default=0.0)
+                mentioned = False
+                for paragraph in paragraphs(batch.column(1)[i].as_py()):
+                    found = shared.value.families(paragraph)
+                    mentioned = mentioned or re.search(CUES, paragraph) is not None
+                    known[i].update(family for family, _ in found)
+                    counts[i] += bool(found)
+                    best[i] = max([best[i], *(p for _, p in found)])
+                families[i] = ",".join(sorted(known[i])) or UNKNOWN * mentioned
             yield pa.record_batch(
                 [batch.column(0), pa.array(families), pa.array(counts, pa.int64()), pa.array(best, pa.float64())],
                 names=["doc_id", "licenses", "n_paragraphs", "probability"],

@@ -283,3 +283,38 @@ def test_licenses(documents):
     assert model.classify("Licensed under CC BY-NC 4.0.")[0] == "cc-by-nc"
     assert model.classify("He lost his driving license.")[0] == licenses.UNKNOWN
     assert licenses.scan(documents, model).where("n_paragraphs > 0").count() == 0
+
+
+def test_licenses_in_wrapped_headers(spark):
+    gpl = """
+ * Copyright (C) 2020 A. Body
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    apache = """
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+"""
+    mit = """
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+"""
+    texts = {gpl: "gpl", apache: "apache", mit: "mit", "Distributed under the GPL v2": "gpl", "Available under CC BY 4.0": "cc-by"}
+    texts |= {"The public sat by the river.": "", "He lost his driving license.": licenses.UNKNOWN}
+    model = licenses.train(["the sun shone on the river all day"] * 50)
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    assert {i: r["licenses"] for i, r in by_id(found).items()} == dict(enumerate(texts.values()))
+
+
+def test_no_statement_lacks_a_telling_word():
+    for statement in (s for texts in licenses.STATEMENTS.values() for s in texts):
+        pairs = licenses._pairs(statement)
+        without = [p for p in pairs if not licenses.re.search(licenses.TELLING, p)]
+        assert len(without) < licenses.CONFIRMED * len(pairs)
