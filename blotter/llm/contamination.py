@@ -1,10 +1,9 @@
-"""Benchmark texts found inside training documents, through a positional index.
+"""Benchmark texts found inside training documents, through the places of rare words.
 
 The tests' phrases are runs of 13 words. Counting their words over all documents
-tells each phrase's rarest word; only for those are postings stored: the document,
-the place, and the words around it. A posting moved back by the rarest word's
-offset gives the place where the phrase would start, and comparing the words
-there gives exact matches, or proximity matches, where the same words stand near.
+tells each phrase's rarest word; only the places of those are looked at. A place
+moved back by the rarest word's offset is where the phrase would start, and
+comparing the words there gives exact matches, or proximity matches, where the same words stand near.
 
 Everything runs as DataFrame functions. The phrases grow with the benchmark, not
 with the documents; Spark broadcasts them while they are small and otherwise joins
