@@ -1,12 +1,10 @@
-"""Repeated passages across documents, by relative Lempel-Ziv factors.
+"""Repeated passages across documents, by counting blocks and windows of words.
 
-Every text is parsed against all texts of the collection as its reference. The
-reference is cut into blocks at content-defined anchors, so two copies of a
+Every text is cut into blocks at content-defined anchors, so two copies of a
 passage are cut alike wherever they stand, and each block is indexed by
-fingerprint. A document's factors are its stretches of blocks that the index
-holds more than once. Where a factor ends, the block there is shared only in
-part; its runs of ``WINDOW`` words are then checked one by one. What the factors
-and these checks cover is exactly what lies in a run of ``WINDOW`` words that
+fingerprint. Blocks that the index holds more than once are repeated. Where a
+passage ends, the block there is shared only in part; its runs of ``WINDOW``
+words are then checked one by one. What the blocks and these checks cover is exactly what lies in a run of ``WINDOW`` words that
 also starts somewhere else.
 
 Only fingerprints are compared (64 bits each, two per block), and the text itself
