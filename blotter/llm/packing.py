@@ -86,6 +86,7 @@ class WordIds:
         text = " ".join(words).lower()
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         if not len(points):
+            self.known.update((w, b"") for w in words)  # at most the empty word, which blank edges give
             return
         # A run of letters, a run of signs and every digit is encoded on its own.
         kind = self.kind[points]

@@ -55,13 +55,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
 
 
 class Words:
-    """All words of a text column: runs of bytes other than ASCII white space.
+    """All words of a text column: runs of bytes other than ASCII white space,
+    or other than those that ``between`` marks.
 
     ``start`` and ``end`` are byte positions in ``data``; the words of row ``r``
     are ``first[r]`` to ``first[r + 1]``. NULL texts have no words.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, between: np.ndarray = _SPACE):
         texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
         texts = pa.concat_arrays([texts]) if texts.offset else texts
         offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
@@ -71,7 +72,7 @@ class Words:
         if lower:
             self.data = _LOWER[self.data]
         self.offsets = offsets - offsets[0]
-        solid = ~_SPACE[self.data]
+        solid = ~between[self.data]
         begins, ends = solid.copy(), solid.copy()
         begins[1:] &= ~solid[:-1]
         ends[:-1] &= ~solid[1:]

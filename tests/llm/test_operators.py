@@ -165,6 +165,15 @@ def test_token_ids_equal_the_library():
     assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [e.ids for e in expected]
 
 
+def test_word_ids_of_blank_edges():
+    encoder = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    for texts in ([""], [None], ["a b"], ["a b", " a b"], [" "], ["b a "]):
+        expected = encoder.library.encode_batch([t or "" for t in texts], add_special_tokens=False)
+        for _ in range(2):  # the second time from memory
+            ids, first = encoder.encode(pa.array(texts, pa.string()))
+            assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [e.ids for e in expected]
+
+
 def test_packing(documents, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     rows = packing.pack_documents(documents, path, 256).collect()
