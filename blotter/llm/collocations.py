@@ -6,9 +6,9 @@ A phrase of k words is the first k columns of the windows that start with it, so
 one ROLLUP over the counted windows gives the counts of all shorter phrases.
 
 Most windows of natural text are unique. A phrase can only be frequent if every
-pair of neighbouring words in it is, so a window also ends before its first rare
-pair. Which pairs are frequent is told by a bitmap of fixed size: a rare pair that
-shares a bit with a frequent one stays and costs time, but changes no count.
+two and every three neighbouring words in it are, so a window also ends before its
+first rare pair or triple. Which ones are frequent is told by bitmaps of fixed size:
+a rare phrase that shares a bit with a frequent one costs time, but changes no count.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,10 @@ TOP = 2000
 UNKNOWN_LANG = "und"
 #: 1000 times how much more often the parts meet than by chance, rounded down; exact to 38 digits.
 SCORE = "CAST(1000 AS DECIMAL(38,0)) * a * n DIV (CAST(l AS DECIMAL(38,0)) * r)"
-#: The bitmap of frequent pairs has 2 ** FILTER_BITS bits (16 MB at most).
+#: A bitmap of frequent phrases has 2 ** FILTER_BITS bits (16 MB at most).
 FILTER_BITS = 27
+#: Phrases are counted for the bitmaps by this many bits of their fingerprints.
+PRINT_BITS = 40
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?\n\v\f\r"]] = True
@@ -56,41 +59,69 @@ class _Pieces:
         if len(words):
             self.joined[:-1] = ended[words.end[:-1]] == ended[words.start[1:]]
             self.joined[words.first[1:][np.diff(words.first) > 0] - 1] = False
-
-    def pairs(self) -> np.ndarray:
-        """A fingerprint of language, word and next word for each word that has a next one."""
-        at = np.flatnonzero(self.joined)
-        salt = np.array([zlib.crc32(lang.encode()) for lang in self.langs.to_pylist()], U64)
-        return join(join(self.prints[at], self.prints[at + 1]), salt[self.lang[at]])
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        pair, n = np.unique(_Pieces(batch).pairs(), return_counts=True)
-        yield pa.record_batch([pa.array(pair.view(np.int64)), pa.array(n)], names=["pair", "n"])
-
-
-def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """The bitmap of pairs that occur ``min_count`` times or more, as 64-bit words.
-
+        codes = [zlib.crc32(lang.encode()) for lang in self.langs.to_pylist()]
+        self.salt = np.array(codes, U64)
+
+    def frequent(self, size: int, bitmap: np.ndarray) -> np.ndarray:
+        """For every word: do ``size`` words from it on stand in one piece and in the bitmap?"""
+        at = np.flatnonzero(self.linked(size))
+        place = self.phrase(at, size) >> U64(PRINT_BITS - FILTER_BITS)
+        found = np.zeros(len(self.words), bool)
+        found[at] = bitmap[place >> U64(6)] >> (place & U64(63)) & U64(1)
+        return found
+
+    def linked(self, size: int) -> np.ndarray:
+        """For every word: are it and the next ``size`` - 1 words in one piece?"""
+        linked = self.joined.copy()
+        for k in range(1, size - 1):
+            linked[:-k] &= self.joined[k:]
+        return linked
+
+    def phrase(self, at: np.ndarray, size: int) -> np.ndarray:
+        """A short fingerprint of language and ``size`` words from each given word on."""
+        value = self.salt[self.lang[at]]
+        for k in range(size):
+            value = join(value, self.prints[at + k])
+        return value >> U64(64 - PRINT_BITS)
+
+
+def _frequent_phrases(texts: DataFrame, size: int, min_count: int, pairs: Broadcast | None = None) -> Broadcast:
+    """The bitmap of phrases of ``size`` words that occur ``min_count`` times or more.
+
+    With the bitmap of frequent pairs, triples holding a rare pair are passed over.
     At most 2 ** (FILTER_BITS - 6) rows reach the driver, whatever the input.
     """
-    pairs = texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    place = F.shiftrightunsigned("pair", 64 - FILTER_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            pieces = _Pieces(batch)
+            possible = pieces.linked(size)
+            if pairs:
+                frequent = pieces.frequent(2, pairs.value)
+                possible[:-1] &= frequent[:-1] & frequent[1:]
+            phrase, n = np.unique(pieces.phrase(np.flatnonzero(possible), size), return_counts=True)
+            yield pa.record_batch([pa.array(phrase.view(np.int64)), pa.array(n)], names=["phrase", "n"])
+
+    place = F.shiftright("phrase", PRINT_BITS - FILTER_BITS)
     bits = (
-        pairs.where(F.col("n") >= min_count)
-        .groupBy(F.shiftright(place, 6).alias("at"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(pair, {64 - FILTER_BITS}) & 63 AS INT))")).alias("bits"))
+        texts.mapInArrow(count, "phrase long, n long")
+        .groupBy("phrase")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= min_count)
+        .select(F.shiftright(place, 6).alias("at"), place.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+        .groupBy("at")
+        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
         .toArrow()
     )
     bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bitmap[bits.column("at").to_numpy()] = bits.column("bits").to_numpy()
-    return bitmap.view(U64)
+    return texts.sparkSession.sparkContext.broadcast(bitmap.view(U64))
 
 
 def longest_windows(texts: DataFrame, min_count: int) -> DataFrame:
     """The counted windows: lang, w1 to w5 (NULL after the window's end) and n."""
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, min_count))
+    pairs = _frequent_phrases(texts, 2, min_count)
+    triples = _frequent_phrases(texts, 3, min_count, pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -98,14 +129,12 @@ def longest_windows(texts: DataFrame, min_count: int) -> DataFrame:
             words = pieces.words
             if not len(words):
                 continue
-            place = pieces.pairs() >> U64(64 - FILTER_BITS)
-            follows = pieces.joined.copy()
-            follows[pieces.joined] = frequent.value[place >> U64(6)] >> (place & U64(63)) & U64(1)
-            # how many words a window has: one more than the unbroken joints after its first word
-            joints = np.zeros(len(words), np.int8)
-            unbroken = np.ones(len(words), bool)
-            for k in range(LONGEST - 1):
-                unbroken[: len(words) - k] &= follows[k:]
+            # how many words follow a window's first: one in a frequent pair, then more in frequent triples
+            unbroken = pieces.frequent(2, pairs.value)
+            triple = pieces.frequent(3, triples.value)
+            joints = unbroken.astype(np.int8)
+            for k in range(LONGEST - 2):
+                unbroken[: len(words) - k] &= triple[k:]
                 unbroken[len(words) - k :] = False
                 joints += unbroken
             # equal windows of the batch become one row, told apart by 64 bits
@@ -171,7 +200,8 @@ def find_collocations(documents: DataFrame, min_count: int = MIN_COUNT, top: int
         F.array_join(F.slice(words, 1, F.col("k")), " ").alias("first"),
         F.array_join(F.slice(words, F.col("k") + 1, F.col("size")), " ").alias("rest"),
     )
-    total = counts.where("size = 0").select("lang", F.col("n").alias("n"))
+    # stored on its own, so that Spark sees how small it is
+    total = materialize(counts.where("size = 0").select("lang", "n"), "words-per-lang")
     measured = (
         materialize(cuts, "cuts")
         .join(phrases.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l")), ["lang", "first"])
