@@ -29,10 +29,22 @@ def with_calendar(df: DataFrame, date_col: str = "RPT_DT") -> DataFrame:
     return df.withColumns(cols)
 
 
+#: A table of counts has its number of original rows here; the functions below add it up.
+ROWS = "n_rows"
+
+
+def count_rows(df: DataFrame, condition: Column | None = None) -> Column:
+    """How many original rows (that meet ``condition``) a group of ``df`` stands for."""
+    rows = F.col(ROWS) if ROWS in df.columns else F.lit(1)
+    if condition is None:
+        return F.sum(rows).cast("bigint") if ROWS in df.columns else F.count(rows)
+    return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0)).cast("bigint")
+
+
 def count_by(df: DataFrame, keys: Mapping[str, Column | str], n: str = "n") -> DataFrame:
     """Row count per key combination; NULL keys form their own group."""
     cols = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in keys.items()]
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(n))
+    return df.groupBy(*cols).agg(count_rows(df).alias(n))
 
 
 def crosstab(
@@ -55,7 +67,7 @@ def crosstab(
     rk = F.col(row_key) if isinstance(row_key, str) else row_key
     ck = F.col(col_key) if isinstance(col_key, str) else col_key
     aggs = [
-        F.count_if(ck == F.lit(v)).cast("bigint").alias(name)
+        count_rows(df, ck == F.lit(v)).alias(name)
         for v, name in zip(values, names)
     ]
     out = df.groupBy(rk.alias(row_name)).agg(*aggs)
@@ -179,10 +191,10 @@ def rollup_counts(
     o_name, o_col = outer
     i_name, i_col = inner
     return (
-        df.select(o_col.alias(o_name), i_col.alias(i_name))
+        df.select(o_col.alias(o_name), i_col.alias(i_name), *([ROWS] if ROWS in df.columns else []))
         .rollup(o_name, i_name)
         .agg(
-            F.count(F.lit(1)).alias(n),
+            count_rows(df).alias(n),
             F.grouping(o_name).alias("_go"),
             F.grouping(i_name).alias("_gi"),
         )

@@ -4,11 +4,11 @@ Order of work:
 
 1. cleaning: the marked table, the column profile (one CSV file), the rejected
    rows, and the clean table partitioned by report year;
-2. every report and relation, read from the stored clean table, each written
-   to its own folder as header CSV.
+2. a table of counts by report date, borough, precinct, offense class and level;
+3. every report and relation, each written to its own folder as header CSV.
 
-Reports read the stored, typed table rather than re-validating raw text, and a
-report that filters on a year reads only that year's folder.
+Most reports only add up the table of counts, which is far smaller than the clean
+table; the others scan that.
 """
 
 from __future__ import annotations
@@ -20,20 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from blotter import schema
-from blotter.operators import quality
-from blotter.plans import cleaning, hotspots, relations, reports, storage
+from blotter.operators import quality, summaries
+from blotter.plans import cleaning, hotspots, patrol, relations, reports, storage
 from blotter.session import run_dir
 from blotter.sources import files, tables
 
-# Reports computed from the clean table, in run order.
-CLEAN_REPORTS = {
+# The columns that most reports count by; the table of counts has one row per combination.
+COUNTED = ("RPT_DT", "BORO_NM", "ADDR_PCT_CD", "OFNS_DESC", "LAW_CAT_CD")
+
+# Reports computed from the table of counts.
+COUNT_REPORTS = {
     "complaints_by_year": reports.complaints_by_year,
     "complaints_by_borough": reports.complaints_by_borough,
     "complaints_by_offense": reports.complaints_by_offense,
     "complaints_by_level": reports.complaints_by_level,
-    "complaints_by_precinct": reports.complaints_by_precinct,
     "precinct_year_counts": reports.precinct_year_counts,
-    "complaints_by_hour": reports.complaints_by_hour,
     "complaints_by_weekday": reports.complaints_by_weekday,
     "calendar_keys": reports.calendar_keys,
     "daily_counts_2016": reports.daily_counts_2016,
@@ -47,26 +48,37 @@ CLEAN_REPORTS = {
     "top_five_offenses_per_year": reports.top_five_offenses_per_year,
     "top_precincts_per_borough": reports.top_precincts_per_borough,
     "borough_level_rollup": reports.borough_level_rollup,
-    "attempted_share_by_offense": reports.attempted_share_by_offense,
-    "offense_code_conflicts": reports.offense_code_conflicts,
-    "start_after_end": reports.start_after_end,
-    "report_delay_by_offense": reports.report_delay_by_offense,
-    "report_delay_quantiles": reports.report_delay_quantiles,
     "rolling_7day_counts": reports.rolling_7day_counts,
     "year_over_year_by_borough": reports.year_over_year_by_borough,
-    "approx_distinct_numbers_by_precinct": reports.approx_distinct_numbers_by_precinct,
-    "approx_top_offenses": reports.approx_top_offenses,
     "precinct_borough_conflicts": reports.precinct_borough_conflicts,
     "borough_month_counts": reports.borough_month_counts,
-    "complaints_by_premises": reports.complaints_by_premises,
     "precinct_share_of_borough": reports.precinct_share_of_borough,
     "align_income": relations.align_income,
     "pearson_income": relations.pearson_income,
     "regress_counts_on_income": relations.regress_counts_on_income,
+    "complaints_per_capita": relations.complaints_per_capita,
     "align_wind": relations.align_wind,
     "pearson_wind": relations.pearson_wind,
     "align_unemployment_monthly": relations.align_unemployment_monthly,
     "pearson_unemployment": relations.pearson_unemployment,
+    "precinct_period_report": patrol.precinct_period_report,
+    "unusual_days_by_borough": patrol.unusual_days_by_borough,
+    "forecast_monthly_complaints": patrol.forecast_monthly_complaints,
+}
+
+# Reports that need other columns of the clean table.
+CLEAN_REPORTS = {
+    "complaints_by_precinct": reports.complaints_by_precinct,
+    "complaints_by_hour": reports.complaints_by_hour,
+    "complaints_by_premises": reports.complaints_by_premises,
+    "attempted_share_by_offense": reports.attempted_share_by_offense,
+    "offense_code_conflicts": reports.offense_code_conflicts,
+    "start_after_end": reports.start_after_end,
+    "report_delay_by_offense": reports.report_delay_by_offense,
+    "report_delay_quantiles": reports.report_delay_quantiles,
+    "approx_distinct_numbers_by_precinct": reports.approx_distinct_numbers_by_precinct,
+    "approx_top_offenses": reports.approx_top_offenses,
+    "near_repeats_by_offense": patrol.near_repeats_by_offense,
     "hotspot_clusters": hotspots.hotspot_clusters,
 }
 
@@ -88,6 +100,11 @@ SUMMARY_SCHEMA = StructType(
 )
 
 
+def table_of_counts(clean: DataFrame) -> DataFrame:
+    """Clean rows per combination of the COUNTED columns; reports take it as their clean table."""
+    return summaries.count_by(clean, {c: c for c in COUNTED}, summaries.ROWS)
+
+
 def _csv_safe(df: DataFrame) -> DataFrame:
     """Arrays become JSON text, since CSV holds only flat values."""
     return df.select(
@@ -98,6 +115,25 @@ def _csv_safe(df: DataFrame) -> DataFrame:
     )
 
 
+def write_reports(
+    spark: SparkSession, root: str, clean: DataFrame, counts: DataFrame, paths: dict[str, str], parallel: int = 4
+) -> dict[str, StructType]:
+    """Write the named reports as header CSV, each to its path, and return their columns."""
+
+    def write(name: str) -> StructType:
+        if name in COUNT_REPORTS:
+            df = COUNT_REPORTS[name](spark, root, clean=counts)
+        elif name in CLEAN_REPORTS:
+            df = CLEAN_REPORTS[name](spark, root, clean=clean)
+        else:
+            df = SERIES_REPORTS[name](spark, root)
+        files.write_csv(_csv_safe(df), paths[name])
+        return df.schema
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(zip(paths, pool.map(write, paths)))
+
+
 def run_analysis_reports(
     spark: SparkSession, root: str, out: str | None = None, *, parallel: int = 4
 ) -> DataFrame:
@@ -116,29 +152,22 @@ def run_analysis_reports(
         ("profile_columns", f"{out}/profile_columns"),
         ("rejected", f"{out}/rejected"),
         ("clean", f"{out}/clean"),
+        ("counts", f"{out}/counts"),
     ]
     files.write_parquet(quality.mark(raw, cleaning.RULES), f"{out}/marked")
     files.write_single_csv(quality.profile(raw, cleaning.RULES), f"{out}/profile_columns")
     files.write_parquet(quality.rejected(raw, cleaning.RULES, schema.REQUIRED), f"{out}/rejected")
     storage.store_clean_by_year(cleaning.clean_frame(spark, root), f"{out}/clean")
     clean = storage.read_clean_by_year(spark, f"{out}/clean")
+    files.write_parquet(table_of_counts(clean), f"{out}/counts")
 
-    report_steps = [(name, f"{out}/reports/{name}") for name in [*CLEAN_REPORTS, *SERIES_REPORTS]]
-
-    def run_report(step: tuple[str, str]) -> None:
-        name, path = step
-        if name in CLEAN_REPORTS:
-            df = _csv_safe(CLEAN_REPORTS[name](spark, root, clean=clean))
-        else:
-            df = SERIES_REPORTS[name](spark, root)
-        files.write_csv(df, path)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(run_report, report_steps))
+    names = [*COUNT_REPORTS, *CLEAN_REPORTS, *SERIES_REPORTS]
+    report_steps = [(name, f"{out}/reports/{name}") for name in names]
+    write_reports(spark, root, clean, spark.read.parquet(f"{out}/counts"), dict(report_steps), parallel)
 
     def count_rows(step: tuple[str, str]) -> int:
         name, path = step
-        if name in ("marked", "rejected", "clean"):
+        if name in ("marked", "rejected", "clean", "counts"):
             return spark.read.parquet(path).count()
         return files.count_csv_records(spark, path)
 

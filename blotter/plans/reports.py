@@ -193,7 +193,7 @@ def daily_counts(df: DataFrame, year: int) -> DataFrame:
     if "year" in df.columns:
         # A year-partitioned table: read only that year's folder.
         df = df.filter(F.col("year") == F.lit(year))
-    return df.filter(in_year).groupBy(d.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    return summaries.count_by(df.filter(in_year), {"day": d})
 
 
 def daily_counts_2016(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
