@@ -14,6 +14,7 @@ table; the others scan that.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from blotter import schema
 from blotter.operators import quality, summaries
 from blotter.plans import cleaning, hotspots, patrol, relations, reports, storage
 from blotter.session import run_dir
-from blotter.sources import files, tables
+from blotter.sources import files, side_files, tables
 
 # The columns that most reports count by; the table of counts has one row per combination.
 COUNTED = ("RPT_DT", "BORO_NM", "ADDR_PCT_CD", "OFNS_DESC", "LAW_CAT_CD")
@@ -90,6 +91,30 @@ SERIES_REPORTS = {
     "daily_wind_2016": relations.daily_wind_2016,
 }
 
+# The reports that a run from downloaded files publishes, besides the column profile.
+PUBLISHED = (
+    "complaints_by_year",
+    "complaints_by_borough",
+    "complaints_by_offense",
+    "complaints_by_level",
+    "daily_counts_2016",
+    "monthly_average",
+    "month_by_year",
+    "year_by_borough",
+    "year_by_borough_2009_2016",
+    "top_five_offenses",
+    "top_five_offenses_per_borough",
+    "income_by_borough_year",
+    "unemployment_yearly_mean",
+    "daily_wind_2016",
+    "align_income",
+    "pearson_income",
+    "align_wind",
+    "pearson_wind",
+)
+# Numbers that say what a report's row is about.
+LABELS = ("year", "month", "rank")
+
 SUMMARY_SCHEMA = StructType(
     [
         StructField("step", LongType(), False),
@@ -134,6 +159,50 @@ def write_reports(
         return dict(zip(paths, pool.map(write, paths)))
 
 
+def reports_from_csv(spark: SparkSession, delivered: str, out: str, *, parallel: int = 4) -> DataFrame:
+    """From the downloaded CSV files to the published report files, with nothing prepared before.
+
+    ``delivered`` holds ``complaints.csv``, ``borough_income.csv``,
+    ``unemployment.csv`` and ``weather.csv`` (files or folders). ``out`` receives
+    the tables, the marked complaints, broken records and one CSV folder per
+    report. Returns :func:`published_values` of the reports.
+    """
+    root = f"{out}/tables"
+    clean = storage.clean_csv_delivery(spark, f"{delivered}/complaints.csv", root, f"{out}/broken")
+    for name in ("borough_income", "unemployment", "weather"):
+        files.write_parquet(side_files.read_side_table(spark, name, f"{delivered}/{name}.csv"), tables.table_path(root, name))
+    files.write_parquet(cleaning.marked_frame(spark, root), f"{out}/marked")
+    files.write_parquet(table_of_counts(clean), f"{out}/counts")
+    paths = {name: f"{out}/reports/{name}" for name in PUBLISHED}
+    profile = quality.profile(tables.complaints(spark, root), cleaning.RULES)
+    files.write_csv(profile, f"{out}/reports/profile_columns")
+    columns = write_reports(spark, root, clean, spark.read.parquet(f"{out}/counts"), paths, parallel)
+    paths["profile_columns"], columns["profile_columns"] = f"{out}/reports/profile_columns", profile.schema
+    return published_values(spark, paths, columns)
+
+
+def published_values(spark: SparkSession, paths: dict[str, str], columns: dict[str, StructType]) -> DataFrame:
+    """The numbers of written reports in one long table: report, item, measure, value.
+
+    ``item`` joins what a row is about (its texts, dates, calendar numbers and
+    rank) by '|'; every other column is a measure.
+    """
+
+    def long(name: str) -> DataFrame:
+        is_label = lambda f: f.dataType.typeName() in ("string", "date") or f.name in LABELS
+        labels = [F.coalesce(F.col(f.name).cast("string"), F.lit("")) for f in columns[name] if is_label(f)]
+        measures = [
+            F.struct(F.lit(f.name).alias("measure"), F.col(f.name).cast("double").alias("value"))
+            for f in columns[name]
+            if not is_label(f)
+        ]
+        table = files.read_csv(spark, paths[name], columns[name], multi_line=True)
+        rows = table.select(F.concat_ws("|", *labels).alias("item"), F.explode(F.array(*measures)).alias("of"))
+        return rows.select(F.lit(name).alias("report"), "item", "of.measure", "of.value")
+
+    return reduce(DataFrame.unionAll, map(long, paths))
+
+
 def run_analysis_reports(
     spark: SparkSession, root: str, out: str | None = None, *, parallel: int = 4
 ) -> DataFrame:

@@ -84,6 +84,17 @@ def read_csv(
     )
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Header CSV as text columns named by the header; cells may hold line breaks."""
+    return spark.read.options(**_CSV_READ).option("multiLine", "true").csv(path)
+
+
+def stream_csv(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int) -> DataFrame:
+    """Header CSV files arriving under ``path``, as a stream with a declared schema."""
+    reader = spark.readStream.options(**_CSV_READ).option("multiLine", "true").schema(schema)
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).csv(path)
+
+
 def count_csv_records(spark: SparkSession, path: str) -> int:
     """Records of a header CSV; one with line breaks in its cells counts once."""
     return spark.read.options(**_CSV_READ).option("multiLine", "true").csv(path).count()
