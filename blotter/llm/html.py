@@ -34,16 +34,16 @@ DENSE = 0.5
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never read.
-SILENT = frozenset("script style noscript template head title svg math iframe object canvas audio video".split())
+SILENT = frozenset("script style noscript template head title svg iframe object canvas audio video".split())
 #: What a page's head can hold; anything else ends it, as its end tag may be left out.
 HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements around the article, never part of it.
-AROUND = frozenset("nav aside form button select textarea menu dialog".split())
+AROUND = frozenset("nav aside button select textarea menu dialog".split())
 #: Around the article too, but may also open or close the article itself.
 EDGES = frozenset(("header", "footer"))
 HOLDERS = frozenset("article main section div td body".split())
 BLOCKS = HOLDERS | EDGES | AROUND | frozenset(
-    "html p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr blockquote pre figure figcaption address hr fieldset details summary".split()
+    "html form th caption center legend p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr blockquote pre figure figcaption address hr fieldset details summary".split()
 )
 #: Words in class, id and role attributes that mark parts other than the article.
 NAMES = frozenset(
@@ -92,23 +92,39 @@ class Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, number, outside the article
+        self.n_open: Counter[str] = Counter()
         self.tag_of: list[str] = []
+        self.parent: list[int] = []  # -1 at the top; always smaller than the element's own number
         self.text: list[str] = []
         self.tags = 0
         self.silent = 0
         self.named: dict[int, bool] = {}  # elements named as other parts: for certain, or perhaps
-        self.lines: list[tuple[str, int, tuple[int, ...], tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, int]] = []  # text, tags, innermost element
 
     def _end_line(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text and not (self.open and self.open[-1][2]):
-                holders = tuple(n for tag, n, _ in self.open if tag in HOLDERS)
-                named = tuple(n for _, n, _ in self.open if n in self.named)
-                self.lines.append((text, self.tags, holders, named))
+                self.lines.append((text, self.tags, self.open[-1][1] if self.open else -1))
             self.text = []
         self.tags = 0
 
+    def held(self, lines: list[tuple[str, int, int]], amounts: np.ndarray) -> list[float]:
+        """The amounts of the lines in each element, inner elements included."""
+        total = [0.0] * (len(self.tag_of) + 1)  # the last is for lines outside any element
+        for (_, _, element), amount in zip(lines, amounts.tolist()):
+            total[element] += amount
+        for element in range(len(self.tag_of) - 1, -1, -1):
+            total[self.parent[element]] += total[element]
+        return total
+
+    def within(self, elements: set[int]) -> list[bool]:
+        """For every element, whether it is or lies in one of ``elements``."""
+        found = [False] * (len(self.tag_of) + 1)
+        for element, parent in enumerate(self.parent):
+            found[element] = element in elements or found[parent]
+        return found
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.silent and tag not in HEAD:
             self._close_head(tag)
@@ -122,12 +138,16 @@ class Page(HTMLParser):
             return
         outside = bool(self.open) and self.open[-1][2]
         if not outside and tag not in ("html", "body", "article", "main"):
-            inside = any(t in ("article", "main") for t, _, _ in self.open)
+            inside = self.n_open["article"] + self.n_open["main"] > 0
             outside = tag in AROUND or (tag in EDGES and not inside)
             named = names_other_part(tag, attrs, inside)
+            if tag == "form":
+                named = True  # unless it wraps the whole page
             if named is not None:
                 self.named[len(self.tag_of)] = named
+        self.parent.append(self.open[-1][1] if self.open else -1)
         self.open.append((tag, len(self.tag_of), outside))
+        self.n_open[tag] += 1
         self.tag_of.append(tag)
         self.silent += tag in SILENT
 
@@ -143,6 +163,8 @@ class Page(HTMLParser):
     def _close_implied(self, tag: str) -> None:
         """A new block ends an open paragraph, a new list item an open one."""
         ends = {"p"} | ({tag} if tag in ("li", "dt", "dd", "tr") else set())
+        if not any(self.n_open[t] for t in ends):
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in ends:
                 self._close_from(i)
@@ -154,13 +176,17 @@ class Page(HTMLParser):
         if tag in BLOCKS:
             self._end_line()
         self.tags += 1
+        if not self.n_open[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self._close_from(i)
                 return
 
     def _close_from(self, i: int) -> None:
-        self.silent -= sum(tag in SILENT for tag, _, _ in self.open[i:])
+        for tag, _, _ in self.open[i:]:
+            self.silent -= tag in SILENT
+            self.n_open[tag] -= 1
         del self.open[i:]
 
     def handle_data(self, data: str) -> None:
@@ -195,18 +221,14 @@ def without_other_parts(page: Page) -> list[tuple]:
     An element stays if it holds the clusters, so that its name speaks of the whole
     page, or if its name is doubtful and most of its own text lies in clusters.
     """
-    if not any(line[3] for line in page.lines):
+    if not page.named or not page.lines:
         return page.lines
     size, content = clusters(page.lines)
-    total: Counter[int] = Counter()
-    dense: Counter[int] = Counter()
-    for line, n, good in zip(page.lines, size, content):
-        for element in line[3]:
-            total[element] += n
-            dense[element] += n * good
+    total, dense = page.held(page.lines, size), page.held(page.lines, size * content)
     most = HOLDS * size[content].sum()
-    gone = {e for e in total if dense[e] < most and (page.named[e] or dense[e] < DENSE * total[e])}
-    return [line for line in page.lines if gone.isdisjoint(line[3])]
+    gone = {e for e, sure in page.named.items() if dense[e] < most and (sure or dense[e] < DENSE * total[e])}
+    lost = page.within(gone)
+    return [line for line in page.lines if not lost[line[2]]]
 
 
 def main_text(html: str | None) -> str:
@@ -220,17 +242,18 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     size, content = clusters(lines)
-    held: Counter[int] = Counter()
-    for (_, _, holders, _), n, good in zip(lines, size, content):
-        if good:
-            for element in holders:
-                held[element] += n
+    held = page.held(lines, size * content)
     most = HOLDS * size[content].sum()
-    article = max((e for e, n in held.items() if n >= most), default=None)
-    if article is not None:
-        around = next(h[: h.index(article) + 1] for _, _, h, _ in lines if article in h)
-        article = next((e for e in around if page.tag_of[e] in ("article", "main")), article)
-    return "\n".join(text for text, _, holders, _ in lines if article is None or article in holders)
+    article = max((e for e, tag in enumerate(page.tag_of) if tag in HOLDERS and held[e] >= most), default=None)
+    if article is None:
+        return "\n".join(text for text, _, _ in lines)
+    element = article
+    while element >= 0:  # the outermost article element around it, if there is one
+        if page.tag_of[element] in ("article", "main"):
+            article = element
+        element = page.parent[element]
+    inside = page.within({article})
+    return "\n".join(text for text, _, element in lines if inside[element])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -191,6 +192,32 @@ def test_packing(documents, empty):
     assert bins.max() + 1 <= 1.02 * lengths.sum() / 2048
 
 
+def test_pages_that_a_form_wraps_and_formulas():
+    text = "Some longer text of the page, where <math><mi>x</mi>=5</math> holds and goes on."
+    box = '<form><input><label>Your mail address</label></form>'
+    page = f"<body><form action='/'><div><p>{text}<table><tr><th>Name<th>Age<tr><td>Ann<td>7</table></div></form>"
+    assert html.main_text(page) == "Some longer text of the page, where x=5 holds and goes on.\nName\nAge\nAnn\n7"
+    assert html.main_text(f"<body><div><p>{text * 3}</p>{box}</div>").count("mail") == 0
+
+
+def test_time_grows_with_the_page():
+    def seconds(n):
+        began = time.process_time()
+        html.main_text("<div><b>some text" * n + "</i>" * n)
+        return time.process_time() - began
+
+    assert seconds(16_000) < 12 * max(seconds(4_000), 0.02)
+
+
+def test_main_text_of_a_table(spark):
+    # made-up pages, one repeated, with a column named like a result
+    rows = [(1, "u", "<p>A &amp; B", "x"), (1, "u", "<p>A &amp; B", "x"), (2, None, None, None), (None, "v", "", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = sorted(map(tuple, html.extract_main_text(pages).collect()), key=str)
+    assert found == [(1, "u", "A & B", 5), (1, "u", "A & B", 5), (2, None, "", 0), (None, "v", "", 0)]
+    assert html.extract_main_text(pages.where("false")).count() == 0
+
+
 def test_contamination(spark, documents, empty):
     source = made_up_texts()[8].split()
     items = [(1, " ".join(source[5:25])), (2, "ONE!"), (3, None), (4, "..."), (None, "Two words")]
