@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from blotter import schema
 from blotter.operators import quality, summaries
-from blotter.plans import cleaning, hotspots, patrol, relations, reports, storage
+from blotter.plans import cleaning, findings, hotspots, patrol, relations, reports, storage
 from blotter.session import run_dir
 from blotter.sources import files, side_files, tables
 
@@ -65,6 +65,8 @@ COUNT_REPORTS = {
     "precinct_period_report": patrol.precinct_period_report,
     "unusual_days_by_borough": patrol.unusual_days_by_borough,
     "forecast_monthly_complaints": patrol.forecast_monthly_complaints,
+    "level_shifts_by_borough": findings.level_shifts_by_borough,
+    "wind_effect_adjusted": findings.wind_effect_adjusted,
 }
 
 # Reports that need other columns of the clean table.
@@ -81,6 +83,8 @@ CLEAN_REPORTS = {
     "approx_top_offenses": reports.approx_top_offenses,
     "near_repeats_by_offense": patrol.near_repeats_by_offense,
     "hotspot_clusters": hotspots.hotspot_clusters,
+    "misplaced_complaints": findings.misplaced_complaints,
+    "incident_hours_by_precinct": findings.incident_hours_by_precinct,
 }
 
 # Reports on the outside series alone.
