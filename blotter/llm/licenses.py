@@ -51,9 +51,15 @@ STATEMENTS = {
     ],
     "lgpl": [
         "This library is licensed under the GNU Lesser General Public License",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
         "Licensed under the LGPL version 2.1",
         "SPDX-License-Identifier: LGPL-2.1-only",
     ],
+    "agpl": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "This work is licensed under the GNU Affero General Public License, version 3",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+    ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         "Licensed under the MPL 2.0",
@@ -71,6 +77,10 @@ STATEMENTS = {
         "Licensed under CC BY-NC 4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial License",
     ],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike License",
+    ],
     "public-domain": [
         "This work is dedicated to the public domain under CC0 1.0 Universal license",
         "This is free and unencumbered software released into the public domain",
@@ -103,6 +113,8 @@ CONFIRMED = 0.6
 STRETCH = 60
 _WORD = re.compile(r"[a-z]+(?:\d+(?![\d.]))?")
 _COMMENT = re.compile(r"(?i)^\W*(?:(?:dnl|rem)\b\W*)?")
+#: "not licensed under", "never been released", "no longer available"
+_DENIED = re.compile(r"(?i)(?:\b(?:not|never|no longer)|n't)\s+(?:(?:be|been|being|currently)\s+)?(?:licen[cs]ed|released|available|distributed|covered)\b")
 _SENTENCE_END = re.compile(r"[.!?]\W*$")
 
 
@@ -175,15 +187,13 @@ class LicenseModel:
         """The paragraph's licence family and probability, or ``unknown``."""
         p = self.probabilities([text])[0]
         own = grams(text)
-        # the likeliest family that one of its statements confirms
-        for k in np.argsort(-p):
-            family = FAMILIES[k]
-            if family == UNKNOWN or p[k] < p[-1]:
-                break
-            if max(len(t & own) / len(t) for t in self.templates[family]) >= CONFIRMED:
-                return family, float(p[k])
-        return UNKNOWN, float(p[-1])
-
+        # of the families likelier than none, the one that a statement confirms best
+        likely = [k for k, family in enumerate(FAMILIES) if family != UNKNOWN and p[k] >= p[-1]]
+        match = {k: max(len(t & own) / len(t) for t in self.templates[FAMILIES[k]]) for k in likely}
+        best = max(likely, key=lambda k: (match[k], p[k]), default=None)
+        if best is None or match[best] < CONFIRMED or _DENIED.search(text):
+            return UNKNOWN, float(p[-1])
+        return FAMILIES[best], float(p[best])
 
     def families(self, paragraph: str) -> list[tuple[str, float]]:
         """The licence families that a paragraph of any length states, with their probabilities."""
@@ -236,18 +246,24 @@ def train(ordinary: list[str], seed: int = 11) -> LicenseModel:
     return LicenseModel(vocabulary, weights, min(np.geomspace(0.25, 8, 26), key=loss))
 
 
-def fit(documents: DataFrame, paragraphs: int = FIT_PARAGRAPHS) -> LicenseModel:
-    """Train with first paragraphs without any licence cue of at most so many documents, chosen by hashed id."""
-    first = F.substring(F.element_at(F.split("text", "\n", 2), 1), 1, 500)
-    rows = (
-        documents.select("doc_id", first.alias("first"))
-        .where(F.length("first") > 0)
-        .where(~F.col("first").rlike(CUES))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(paragraphs)
-        .collect()
+def fit(documents: DataFrame, at_most: int = FIT_PARAGRAPHS) -> LicenseModel:
+    """Train with the first paragraphs, without any licence cue, of at most so many documents.
+
+    A threshold on the hashed id leaves about four times as many documents before
+    any text is read, so what reaches the driver doesn't grow with the table.
+    """
+    share = min(1.0, 4 * at_most / max(documents.count(), 1))
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [next(paragraphs(text or ""), "") for text in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.string())], names=["place", "first"])
+
+    chosen = documents.select(F.xxhash64("doc_id").alias("place"), "text").where(
+        F.pmod("place", F.lit(1 << 30)) < int(share * (1 << 30))
     )
-    return train(sorted(r["first"] for r in rows))
+    rows = chosen.mapInArrow(first, "place long, first string").where((F.length("first") > 0) & ~F.col("first").rlike(CUES))
+    return train(sorted(r["first"] for r in rows.orderBy("place", "first").limit(at_most).collect()))
 
 
 def scan(documents: DataFrame, model: LicenseModel) -> DataFrame:
@@ -273,6 +289,8 @@ def scan(documents: DataFrame, model: LicenseModel) -> DataFrame:
                     known[i].update(family for family, _ in found)
                     counts[i] += bool(found)
                     best[i] = max([best[i], *(p for _, p in found)])
+                if len(known[i]) > 1:
+                    known[i].discard("proprietary")  # "All rights reserved" also stands above free licences
                 families[i] = ",".join(sorted(known[i])) or UNKNOWN * mentioned
             yield pa.record_batch(
                 [batch.column(0), pa.array(families), pa.array(counts, pa.int64()), pa.array(best, pa.float64())],

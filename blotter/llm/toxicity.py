@@ -28,8 +28,6 @@ from blotter.sources.tables import read_table
 
 #: Labelled documents used for fitting, at most; a random choice by hashed id.
 FIT_DOCUMENTS = 20_000
-#: Lexicon terms kept, at most.
-MAX_TERMS = 1_000
 #: Toxic documents with a term, at least and as a share of all, so that a group of
 #: near copies makes no terms; and how much likelier toxic ones have it.
 MIN_SUPPORT = 5
@@ -220,7 +218,7 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
 
     odds = {term: log_odds(n, clean.get(term, 0)) for term, n in toxic.items()}
     best = sorted((t for t in odds if odds[t] >= MIN_LOG_ODDS), key=lambda t: (-odds[t] * sqrt(toxic[t]), t))
-    found = {t: (odds[t], toxic[t]) for t in best[: 4 * MAX_TERMS]}
+    found = {t: (odds[t], toxic[t]) for t in best}
     kept: dict[str, float] = {}
     spelled: dict[str, float] = {}  # covered by a beginning, but needed whole to find their misspellings
     for term, (weight, support) in found.items():
@@ -240,7 +238,7 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
         elif not term.endswith("*") and len(term) >= FUZZY_LENGTH:
             spelled[term] = weight
     strongest = max(kept.values(), default=5.0)
-    terms = spelled | dict(list(kept.items())[:MAX_TERMS]) | {w: max(kept.get(w, 0.0), strongest) for w in INSULTS}
+    terms = spelled | kept | {w: max(kept.get(w, 0.0), strongest) for w in INSULTS}
     trie = Trie(terms)
 
     def count_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -321,6 +321,23 @@ def test_licenses(documents):
     assert licenses.scan(documents, model).where("n_paragraphs > 0").count() == 0
 
 
+def test_license_families_that_share_words(spark):
+    free = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    texts = {
+        f"This library {free} Lesser General Public License as published by the Free Software Foundation": "lgpl",
+        f"This program {free} Affero General Public License as published by the Free Software Foundation": "agpl",
+        f"This program {free} General Public License as published by the Free Software Foundation": "gpl",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+        "Copyright 2019 The Authors. All rights reserved.\n\nLicensed under the BSD 3-Clause License": "bsd",
+        "Copyright 2019. All rights reserved.": "proprietary",
+        "This code is not licensed under the MIT License": licenses.UNKNOWN,
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(licenses.scan(table, licenses.fit(table.unionAll(spark.createDataFrame([(9, "The sun shone.")], table.schema)))))
+    assert {i: r["licenses"] for i, r in found.items()} == dict(enumerate(texts.values()))
+    assert licenses.scan(table.where("false"), licenses.fit(table.where("false"))).count() == 0
+
+
 def test_licenses_in_wrapped_headers(spark):
     gpl = """
  * Copyright (C) 2020 A. Body
