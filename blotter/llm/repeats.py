@@ -115,7 +115,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """Where windows start that also start elsewhere: row (see :func:`_keyed`) and spans of (at, n)."""
     texts = _keyed(documents.select("doc_id", "text")).select("row", "text")
     blocks = materialize(texts.where("text IS NOT NULL").mapInArrow(_reference_blocks, BLOCKS), "blocks")
-    shared = blocks.groupBy("anchor").count().where("count > 1").select("anchor")
+    # stored before it is joined, so that Spark can split the blocks of a hot anchor
+    shared = materialize(blocks.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     candidates = materialize(blocks.join(shared, "anchor", "left_semi"), "shared-blocks")
     index = candidates.groupBy("anchor", "block").agg(
         F.count("*").alias("times"), F.min(F.struct("row", "at", "n")).alias("example")
@@ -129,7 +130,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     phrases = materialize(
         texts.join(_spans(edges), "row").mapInArrow(_boundary_windows, "row long, at int, phrase long"), "phrases"
     )
-    twice = phrases.groupBy("phrase").count().where("count > 1").select("phrase")
+    twice = materialize(phrases.groupBy("phrase").count().where("count > 1").select("phrase"), "repeated-phrases")
     single = phrases.join(twice, "phrase", "left_semi").select("row", "at", F.lit(1).alias("n"))
     return _spans(whole.select("row", "at", "n").unionByName(single))
 
