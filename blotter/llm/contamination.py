@@ -1,13 +1,14 @@
-"""Benchmark texts found inside training documents, through the places of rare words.
+"""Benchmark texts found inside training documents, through a positional index.
 
-The tests' phrases are runs of 13 words. Counting their words over all documents
-tells each phrase's rarest word; only the places of those are looked at. A place
-moved back by the rarest word's offset is where the phrase would start, and
-comparing the words there gives exact matches, or proximity matches, where the same words stand near.
+The tests' phrases are runs of 13 words. For every word that a phrase holds, the
+index stores the documents and places where it stands. A phrase is looked up from
+its rarest word on: each word's places, moved back by the word's offset in the
+phrase, are intersected with the starts that the words before it have left. That
+gives exact matches, or proximity matches, where the same words stand near.
 
 Everything runs as DataFrame functions. The phrases grow with the benchmark, not
-with the documents; Spark broadcasts them while they are small and otherwise joins
-by shuffling.
+with the documents; Spark sends them to all executors while they are small and
+otherwise joins by shuffling.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from blotter.sources.tables import read_table
 PHRASE = 13
 #: A document is contaminated from this share of hit words: one in 20.
 ONE_IN = 20
-#: Phrases up to this number (a few dozen MB) are sent to all executors; more are joined by a shuffle.
-BROADCAST_PHRASES = 100_000
 #: What separates words: ASCII signs, white space and controls.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -64,6 +63,39 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
 
 
+def index_words(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """A positional index of texts: term, row and place for each occurrence of the given words.
+
+    ``texts`` has row and words, ``terms`` a number (term) for each word. The index
+    is stored as the texts are read, without a shuffle.
+    """
+    places = texts.select("row", F.posexplode("words").alias("place", "word"))
+    return materialize(places.join(terms, "word").select("term", "row", "place"), "postings")
+
+
+def _intersect(starts: DataFrame, wanted: DataFrame, postings: DataFrame, slack: int) -> DataFrame:
+    """The starts at which all wanted words of their phrase stand: id, row, start and exact.
+
+    Each word's places are moved back by its offset in the phrase; a start is kept if
+    it is in the moved list of every word. With ``slack`` a word may also stand
+    elsewhere in the phrase's stretch, or so many words beyond it.
+    """
+    postings = postings.join(wanted.select("term").distinct(), "term", "left_semi")
+    places = starts.join(wanted, "id").withColumn("due", F.col("start") + F.col("offset"))
+    on_time = F.col("due") == F.col("p.place")
+    where = on_time
+    if slack:
+        where = F.col("p.place").between(F.col("start") - slack, F.col("start") + F.col("length") - 1 + slack)
+    met = places.alias("w").join(postings.alias("p"), (F.col("w.row") == F.col("p.row")) & (F.col("w.term") == F.col("p.term")) & where)
+    # counted as distinct offsets, since repeated rows list their places repeatedly
+    found = met.groupBy("id", "w.row", "start", "n_wanted")
+    if slack:
+        counted = found.agg(F.size(F.collect_set("offset")).alias("near"), F.size(F.collect_set(F.when(on_time, F.col("offset")))).alias("hits"))
+    else:
+        counted = found.agg(F.countDistinct("offset").alias("near")).withColumn("hits", F.col("near"))
+    return counted.where("near = n_wanted").select("id", "row", "start", (F.col("hits") == F.col("n_wanted")).alias("exact"))
+
+
 def matches(documents: DataFrame, sought: DataFrame, slack: int = 0) -> DataFrame:
     """Where phrases occur: row, start, length, phrase and exact.
 
@@ -71,40 +103,31 @@ def matches(documents: DataFrame, sought: DataFrame, slack: int = 0) -> DataFram
     ``slack``, also places where all words of a phrase stand, in any order, at most
     so many words beyond the phrase's length on either side (``exact`` is false).
     """
+    number = F.monotonically_increasing_id()
+    distinct = materialize(sought.select("phrase").distinct().withColumn("id", number), "numbered-phrases")
+    placed = distinct.select("id", F.size("phrase").alias("length"), F.posexplode("phrase").alias("offset", "word"))
+    terms = materialize(placed.select("word").distinct().withColumn("term", number), "terms")
     texts = _keyed(documents).select("row", _words(_plain(F.col("text"))).alias("words"))
-    distinct = sought.select("phrase").distinct()
-    placed = materialize(distinct.select("phrase", F.posexplode("phrase").alias("offset", "word")), "phrase-words")
-    few = placed.select("phrase").distinct().count() <= BROADCAST_PHRASES
-    words = texts.select(F.explode_outer("words").alias("word"))
-    if few:  # else all words are counted, aggregated in each task before the shuffle
-        words = words.join(F.broadcast(placed.select("word").distinct()), "word")
-    frequency = words.groupBy("word").agg(F.count("*").alias("n"))
-    rarest = (
-        placed.join(frequency, "word")
-        .groupBy("phrase")
-        .agg(F.min(F.struct("n", "word", "offset")).alias("r"), F.count("*").alias("present"))
-        .where(F.col("present") == F.size("phrase"))  # a word that no document has rules a phrase out
-        .select("phrase", F.col("r.word").alias("word"), F.col("r.offset").alias("offset"))
+    postings = index_words(texts, terms)
+    # a phrase's words from the rarest on; a word that no document has rules a phrase out
+    phrase = Window.partitionBy("id")
+    ranked = (
+        placed.join(terms, "word")
+        .join(postings.groupBy("term").agg(F.count("*").alias("n")), "term")
+        .withColumn("rank", F.row_number().over(phrase.orderBy("n", "offset")))
+        .withColumn("present", F.count("*").over(phrase))
+        .where("present = length")
+        .select("id", "term", "offset", "length", "rank")
     )
-    rarest = materialize(rarest, "rarest-words")
-    start = F.col("place") - F.col("offset") + 1
-    length = F.size("phrase")
-
-    def stretch(extra: int) -> Column:
-        begin = F.greatest(start - extra, F.lit(1))
-        return F.slice("words", begin, start + length + extra - begin)
-
-    exact = stretch(0) == F.col("phrase")
-    near = exact if not slack else exact | (F.size(F.array_except("phrase", stretch(slack))) == 0)
-    if few:
-        postings = texts.select("row", "words", F.posexplode_outer("words").alias("place", "word"))
-        postings = postings.join(F.broadcast(rarest), "word")
-    else:  # only places are shuffled by word; the texts join where a phrase may start
-        postings = texts.select("row", F.posexplode_outer("words").alias("place", "word"))
-        postings = postings.join(rarest, "word").join(texts, "row")
-    return (
-        postings.where((start >= 1) & near)
-        .select("row", start.alias("start"), length.alias("length"), "phrase", exact.alias("exact"))
+    ranked = materialize(ranked, "ranked-words")
+    rarest = ranked.where("rank = 1").select("term", "id", "offset")
+    starts = postings.join(rarest, "term").select("id", "row", (F.col("place") - F.col("offset")).alias("start")).where("start >= 0").distinct()
+    # the second rarest word leaves few starts, for which the long lists of frequent words are read once
+    for upto in (F.lit(2), F.col("length")):
+        wanted = ranked.where(F.col("rank") <= upto).withColumn("n_wanted", F.least("length", upto))
+        starts = materialize(_intersect(starts.select("id", "row", "start"), wanted, postings, slack), "starts")
+    return starts.join(distinct, "id").select(
+        "row", (F.col("start") + 1).alias("start"), F.size("phrase").alias("length"), "phrase", "exact"
     )
 
 

@@ -230,6 +230,37 @@ def test_contamination(spark, documents, empty):
     assert contamination.contamination_report(documents, benchmark.where("false")).where("n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_phrase_matches_equal_a_search_of_every_place(spark, broadcast):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abcde", [9, 5, 3, 1, 1], k=rng.randrange(40))) for _ in range(60)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(0, texts[0]), (None, texts[1]), (70, None)]
+    tests = [(i, " ".join(rng.choices("abcdef", k=rng.randrange(1, 7)))) for i in range(40)] + [(50, "a a a a")]
+    sizes = {i: len(t.split()) for i, t in rows if t}
+    hit, items = {i: set() for i, _ in rows}, {i: set() for i, _ in rows}
+    for i, t in rows:
+        words = (t or "").split()
+        for item, test in tests:
+            run = test.split()
+            for k in range(max(len(run) - 3, 1)):
+                phrase = run[k : k + 4]
+                for at in range(len(words) - len(phrase) + 1):
+                    if words[at : at + len(phrase)] == phrase:
+                        hit[i].update(range(at, at + len(phrase)))
+                        items[i].add(item)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        documents = spark.createDataFrame(rows, "doc_id long, text string")
+        found = contamination.contamination_report(documents, spark.createDataFrame(tests, "item_id long, text string"), length=4).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(found) == len(rows)
+    for r in found:
+        i = r["doc_id"]
+        assert (r["n_words"], r["n_hit"], r["n_items"]) == (sizes.get(i, 0), len(hit[i]), len(items[i]))
+        assert r["items_sha256"] == hashlib.sha256(",".join(sorted(map(str, items[i]))).encode()).hexdigest()
+
+
 def test_proximity_matches(spark):
     documents = spark.createDataFrame([(1, "x the quick very brown fox y")], "doc_id long, text string")
     sought = spark.createDataFrame([(1, ["quick", "brown", "fox"])], "item_id long, phrase array<string>")
