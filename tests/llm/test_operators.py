@@ -230,8 +230,9 @@ def test_contamination(spark, documents, empty):
     assert contamination.contamination_report(documents, benchmark.where("false")).where("n_hit > 0").count() == 0
 
 
-@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
-def test_phrase_matches_equal_a_search_of_every_place(spark, broadcast):
+@pytest.mark.parametrize("broadcast", [contamination.BROADCAST_PHRASES, 0])
+def test_phrase_matches_equal_a_search_of_every_place(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(contamination, "BROADCAST_PHRASES", broadcast)
     rng = random.Random(6)
     texts = [" ".join(rng.choices("abcde", [9, 5, 3, 1, 1], k=rng.randrange(40))) for _ in range(60)]
     rows = [(i, t) for i, t in enumerate(texts)] + [(0, texts[0]), (None, texts[1]), (70, None)]
@@ -248,12 +249,8 @@ def test_phrase_matches_equal_a_search_of_every_place(spark, broadcast):
                     if words[at : at + len(phrase)] == phrase:
                         hit[i].update(range(at, at + len(phrase)))
                         items[i].add(item)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
-    try:
-        documents = spark.createDataFrame(rows, "doc_id long, text string")
-        found = contamination.contamination_report(documents, spark.createDataFrame(tests, "item_id long, text string"), length=4).collect()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = contamination.contamination_report(documents, spark.createDataFrame(tests, "item_id long, text string"), length=4).collect()
     assert len(found) == len(rows)
     for r in found:
         i = r["doc_id"]
