@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from blotter import schema
 from blotter.operators import quality, summaries
-from blotter.plans import cleaning, findings, hotspots, patrol, relations, reports, storage
+from blotter.plans import cleaning, findings, hotspots, labels, patrol, relations, reports, storage
 from blotter.session import run_dir
 from blotter.sources import files, side_files, tables
 
@@ -85,6 +85,7 @@ CLEAN_REPORTS = {
     "hotspot_clusters": hotspots.hotspot_clusters,
     "misplaced_complaints": findings.misplaced_complaints,
     "incident_hours_by_precinct": findings.incident_hours_by_precinct,
+    "unify_offense_labels": labels.unify_offense_labels,
 }
 
 # Reports on the outside series alone.

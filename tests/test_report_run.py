@@ -4,14 +4,14 @@ import inspect
 
 import pytest
 
-from blotter.plans import cleaning, findings, hotspots, patrol, pipeline, relations, reports
+from blotter.plans import cleaning, findings, hotspots, labels, patrol, pipeline, relations, reports
 from tests.compare import _norm
 
 
 def test_every_report_is_in_the_run():
     written = {**pipeline.COUNT_REPORTS, **pipeline.CLEAN_REPORTS}
     internal = {"clean_input", "dated_frame", "delay_frame", "top_offenses_per_borough"}
-    for module in (reports, relations, patrol, hotspots, findings):
+    for module in (reports, relations, patrol, hotspots, findings, labels):
         for name, f in inspect.getmembers(module, inspect.isfunction):
             if f.__module__ == module.__name__ and "clean" in inspect.signature(f).parameters and name[0] != "_":
                 assert name in written or name in internal, name
