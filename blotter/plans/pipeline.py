@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from blotter import schema
 from blotter.operators import quality, summaries
 from blotter.plans import cleaning, findings, hotspots, labels, patrol, relations, reports, storage
-from blotter.session import run_dir
+from blotter.session import intermediates, run_dir
 from blotter.sources import files, side_files, tables
 
 # The columns that most reports count by; the table of counts has one row per combination.
@@ -151,14 +151,15 @@ def write_reports(
     """Write the named reports as header CSV, each to its path, and return their columns."""
 
     def write(name: str) -> StructType:
-        if name in COUNT_REPORTS:
-            df = COUNT_REPORTS[name](spark, root, clean=counts)
-        elif name in CLEAN_REPORTS:
-            df = CLEAN_REPORTS[name](spark, root, clean=clean)
-        else:
-            df = SERIES_REPORTS[name](spark, root)
-        files.write_csv(_csv_safe(df), paths[name])
-        return df.schema
+        with intermediates(spark):
+            if name in COUNT_REPORTS:
+                df = COUNT_REPORTS[name](spark, root, clean=counts)
+            elif name in CLEAN_REPORTS:
+                df = CLEAN_REPORTS[name](spark, root, clean=clean)
+            else:
+                df = SERIES_REPORTS[name](spark, root)
+            files.write_csv(_csv_safe(df), paths[name])
+            return df.schema
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         return dict(zip(paths, pool.map(write, paths)))

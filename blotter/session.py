@@ -9,11 +9,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+#: Folders that the running :func:`intermediates` block deletes at its end.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def get_session(
     app_name: str = "blotter", master: str | None = None, **conf: str
@@ -81,5 +87,26 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     stored copy survives the loss of an executor.
     """
     path = run_dir(df.sparkSession, name)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Delete what :func:`materialize` stores inside the block when the block ends.
+
+    For jobs that have written their result elsewhere by then; DataFrames that
+    still read those intermediates can't be used afterwards. Other folders are
+    left alone, and so are intermediates of other threads.
+    """
+    stored: list[str] = []
+    outer = _passing.set(stored)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for name in stored:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
