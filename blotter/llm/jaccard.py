@@ -8,11 +8,13 @@
    traversal of pairs of tree nodes leaves out those whose largest possible
    overlap is too small. What remains are candidate links; only enough of them
    to connect their sets are kept.
-3. Within each connected group of candidates the full sets are compared.
+3. Within each connected group of candidates the full sets are compared. A large
+   group's sets are first compared with its most typical one, the hub. Only those
+   that don't link with it have to be compared with all others.
 
 A comparison is skipped only where both sets are connected already, so large
 groups of copies cost little and no link between different texts is lost. Groups
-beyond ``BLOCK`` sets are dealt out as pairs of blocks.
+beyond ``BLOCK`` sets or ``BLOCK_NGRAMS`` n-grams are dealt out as pairs of blocks.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.components import components
@@ -35,6 +37,10 @@ WORDS, PERCENT = 5, 80
 BITS = 512
 #: Sets compared by one task at most, besides as many of another block.
 BLOCK = 6_000
+#: N-grams, of 8 bytes each, in a block of full sets.
+BLOCK_NGRAMS = 4_000_000
+#: N-grams by which a large group's most typical set is chosen.
+TYPICAL = 32
 LEAF = 32
 
 
@@ -293,15 +299,82 @@ def _cells(sizes: DataFrame, key: str) -> DataFrame:
 
 def _dealt(rows: DataFrame) -> DataFrame:
     """Rows with a cell for each pair of blocks they take part in; one cell for an uncut group."""
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return _dealt_apart(rows.withColumns({"joined": F.lit(False), "joined_blocks": F.lit(0)}))
+
+
+def _dealt_apart(rows: DataFrame) -> DataFrame:
+    """Like :func:`_dealt`, but without pairs of blocks whose sets are all ``joined`` already.
+
+    A group's joined sets are cut into ``joined_blocks`` blocks, numbered after its other ``blocks``.
+    """
+    hashed, joined = F.xxhash64("node"), F.col("joined")
+    last = F.col("blocks") + F.col("joined_blocks") - 1
+    block = F.when(joined, F.col("blocks") + F.pmod(hashed, F.greatest("joined_blocks", F.lit(1)))).otherwise(
+        F.pmod(hashed, F.col("blocks"))
+    )
+    other = F.explode(F.sequence(F.lit(0), F.when(joined, F.col("blocks") - 1).otherwise(last)))
     low, high = F.least("block", "other"), F.greatest("block", "other")
     return (
-        rows.withColumn("block", block)
+        rows.withColumn("block", block.cast("int"))
         .withColumn("other", other)
-        .withColumn("cell", low * F.col("blocks") + high)
-        .drop("blocks", "block", "other")
+        .withColumn("cell", low * (last + 1) + high)
+        .drop("blocks", "joined", "joined_blocks", "block", "other")
+    )
+
+
+def _blocks_of(chosen: Column) -> Column:
+    """Into how many blocks a group's chosen sets are cut, by their number and their n-grams."""
+    sets = F.count(F.when(chosen, 1)) / BLOCK
+    ngrams = F.coalesce(F.sum(F.when(chosen, F.col("size"))), F.lit(0)) / BLOCK_NGRAMS
+    return F.ceil(F.greatest(sets, ngrams)).cast("int")
+
+
+def _link_with_hub(percent: int):
+    """Whether each full set is similar to the hub of its group."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = []
+            for members, hub in zip(batch.column(2), batch.column(3)):
+                own, other = np.frombuffer(members.as_buffer(), np.uint64), np.frombuffer(hub.as_buffer(), np.uint64)
+                place = np.minimum(np.searchsorted(other, own), len(other) - 1)
+                close.append(bool(similar(int((other[place] == own).sum()), len(own), len(other), percent)))
+            chosen = batch.select([0, 1]).filter(pa.array(close, pa.bool_()))
+            yield pa.record_batch(chosen.columns, names=["a", "b"])
+
+    return link
+
+
+def _hub_links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links between each large group's hub (a) and the sets similar to it (b), the hub itself included.
+
+    ``sets`` holds root, node, size and members of all groups. The hub is the set
+    whose smallest n-grams most others of the group have among theirs.
+    """
+    large = sets.groupBy("root").agg(_blocks_of(F.lit(True)).alias("blocks")).where("blocks > 1").select("root")
+    large = materialize(large, "large-groups")
+    tokens = members.select("node", F.explode(F.slice("tokens", 1, TYPICAL)).alias("token"))
+    tokens = materialize(sets.join(large, "root", "left_semi").select("root", "node").join(tokens, "node"), "typical-ngrams")
+    times = materialize(tokens.groupBy("root", "token").count(), "typical-counts")
+    common = tokens.join(times, ["root", "token"]).groupBy("root", "node").agg(F.avg("count").alias("common"))
+    hubs = common.groupBy("root").agg(F.max_by("node", F.struct("common", "node")).alias("node"))
+    hubs = sets.join(hubs, ["root", "node"]).select("root", F.col("node").alias("hub"), F.col("members").alias("hub_members"))
+    compared = sets.join(materialize(hubs, "hubs"), "root").select("hub", "node", "members", "hub_members")
+    return materialize(compared.mapInArrow(_link_with_hub(percent), "a long, b long"), "hub-links")
+
+
+def _links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links a, b that connect all similar sets of each group; see :func:`_hub_links` for the columns."""
+    near_hub = _hub_links(sets, members, percent)
+    marked = sets.join(near_hub.select(F.col("b").alias("node"), F.lit(True).alias("joined")), "node", "left")
+    marked = marked.withColumn("joined", F.coalesce("joined", F.lit(False)))
+    blocks = marked.groupBy("root").agg(
+        _blocks_of(~F.col("joined")).alias("blocks"), _blocks_of(F.col("joined")).alias("joined_blocks")
     )
+    # groups that their hub connects as a whole are done with
+    blocks = materialize(blocks.where("blocks > 0"), "group-blocks")
+    rest = marked.join(blocks, "root").select("root", "node", "members", "joined", "blocks", "joined_blocks")
+    return _dealt_apart(rest).groupBy("root", "cell").applyInArrow(_compare(percent), "a long, b long").unionByName(near_hub)
 
 
 def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -341,21 +414,17 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
         .mapInArrow(_token_groups(percent), "a long, b long")
     )
     clusters = materialize(components(candidates), "candidate-groups")
-    sizes = _cells(clusters.groupBy("root").count(), "root")
-    wanted = clusters.join(sizes, "root").join(members.select("node", "row"), "node")
+    wanted = clusters.join(members.select("node", "row", "size"), "node")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             values, first = ngram_sets(batch.column(1), words)
             sets = [values[a:b].tobytes() for a, b in zip(first, first[1:])]
-            yield pa.record_batch([*batch.columns[2:], pa.array(sets, pa.binary())], names=["root", "blocks", "node", "members"])
+            yield pa.record_batch([*batch.columns[2:], pa.array(sets, pa.binary())], names=["root", "node", "size", "members"])
 
-    sets = texts.join(wanted, "row").select("row", "text", "root", "blocks", "node")
-    links = (
-        _dealt(sets.mapInArrow(full_sets, "root long, blocks int, node long, members binary"))
-        .groupBy("root", "cell")
-        .applyInArrow(_compare(percent), "a long, b long")
-    )
+    sets = texts.join(wanted, "row").select("row", "text", "root", "node", "size")
+    sets = materialize(sets.mapInArrow(full_sets, "root long, node long, size long, members binary"), "full-sets")
+    links = _links(sets, members, percent)
     linked = components(links)
     ids = documents.select(key, "doc_id").join(described.select("row", "size", "node").distinct(), "row")
     grouped = ids.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -91,6 +91,32 @@ def test_near_duplicate_groups(documents, empty, n, percent):
     assert jaccard.near_duplicate_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("ngrams", [300, 3_000, 4_000_000])
+def test_large_groups_lose_no_link(spark, monkeypatch, ngrams):
+    monkeypatch.setattr(jaccard, "BLOCK_NGRAMS", ngrams)
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(120)]
+    texts = []
+    for k in range(30):  # near copies of one text
+        copy = list(base)
+        copy[rng.randrange(120)] = f"x{k}"
+        texts.append(copy)
+    for k in range(0, 60, 5):  # each similar to the next, the last ones not to the first
+        texts.append(base[k:] + [f"y{j}" for j in range(k)])
+    texts += [base[:60] + [f"z{k}{j}" for j in range(60)] for k in range(5)]
+    sets = [{tuple(t[i : i + 4]) for i in range(len(t) - 3)} for t in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = by_id(jaccard.near_duplicate_groups(documents, 4, 85))
+    assert [found[i]["component_id"] for i in range(len(texts))] == group
+    assert group[41] == 0 and len(set(group)) == 6
+
+
 def test_stages_keep_one_of_repeated_rows(spark, tmp_path):
     texts = made_up_texts()
     near, other, tested = texts[7], texts[11], texts[8]
