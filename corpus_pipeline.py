@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.llm import contamination, jaccard, packing, repeats, toxicity
-from blotter.session import materialize
+from blotter.session import intermediates, run_dir
 from blotter.sources.tables import read_table
 
 
@@ -52,8 +52,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``, storing each stage's result."""
+    """Apply all stages to the documents under ``sf_dir``, storing each stage's result.
+
+    What a stage stored on the way is deleted once its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"pipeline-{name}")
+        path = run_dir(spark, f"pipeline-{name}")
+        with intermediates(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
