@@ -9,8 +9,10 @@
    overlap is too small. What remains are candidate links; only enough of them
    to connect their sets are kept.
 3. Within each connected group of candidates the full sets are compared. A large
-   group's sets are first compared with its most typical one, the hub. Only those
-   that don't link with it have to be compared with all others.
+   group is first taken apart: sets stay together only where they agree in all their
+   n-grams of some range of fingerprints, as similar sets must. What is still large
+   is compared with its most typical set, the hub. Only sets that don't link with
+   it have to be compared with all others.
 
 A comparison is skipped only where both sets are connected already, so large
 groups of copies cost little and no link between different texts is lost. Groups
@@ -329,6 +331,60 @@ def _blocks_of(chosen: Column) -> Column:
     return F.ceil(F.greatest(sets, ngrams)).cast("int")
 
 
+def signatures(members: np.ndarray, percent: int) -> np.ndarray:
+    """Fingerprints of parts of a set of sorted n-grams; two similar sets have at least one in common.
+
+    The n-grams are cut into more ranges than two similar sets can have different
+    n-grams, so some range is alike in both. Ranges with few n-grams, which also
+    unrelated sets share, are left out as long as enough others remain. The number
+    of ranges follows from the class of the size. Similar sets are at most one class
+    apart, so each set is cut for its own class and for the one below.
+    """
+    size, ratio = len(members), 101 / percent
+    own = int(np.log(size) / np.log(ratio))
+    found = []
+    # the most n-grams in which a similar set can differ: one of any size, and one that isn't larger
+    for level, differing in ((own, size * (100 - percent) // percent), (own - 1, 2 * size * (100 - percent) // (100 + percent))):
+        ranges = int(1.35 * ratio ** (level + 1) * (100 - percent) / percent) + 2
+        at = ((members >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        held = np.bincount(at.astype(np.int64), minlength=ranges)
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(members + np.uint64(1)))])
+        ends = np.cumsum(held)
+        alike = total[ends] - total[ends - held]
+        # the differing + 1 fullest ranges, and all others that hold as many
+        least = np.sort(held)[max(ranges - differing - 1, 0)]
+        place = mix(np.arange(ranges, dtype=np.uint64) + np.uint64((level + 1) << 32))
+        found.append(mix(alike + place)[held >= least])
+    return np.concatenate(found)
+
+
+def _sign(percent: int):
+    """The signatures of full sets, one per row."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                signed = [signatures(np.frombuffer(m.as_buffer(), np.uint64), percent) for m in part.column(1)]
+                node = np.repeat(part.column(0).to_numpy(), [len(s) for s in signed])
+                yield pa.record_batch([pa.array(np.concatenate(signed).view(np.int64)), pa.array(node)], names=["signature", "node"])
+
+    return sign
+
+
+def _taken_apart(sets: DataFrame, percent: int) -> DataFrame:
+    """``sets`` with a new root for each part of a large group; sets that can't link are left out."""
+    large = sets.groupBy("root").agg(_blocks_of(F.lit(True)).alias("blocks")).where("blocks > 1").select("root")
+    large = materialize(large, "large-groups")
+    if large.isEmpty():
+        return sets
+    signed = sets.join(large, "root", "left_semi").select("node", "members").mapInArrow(_sign(percent), "signature long, node long")
+    edges = signed.selectExpr("node AS a", "min(node) OVER (PARTITION BY signature) AS b")
+    parts = components(edges).withColumnRenamed("root", "part")
+    apart = sets.join(large, "root", "left_semi").join(materialize(parts, "parts"), "node")
+    return sets.join(large, "root", "left_anti").unionByName(apart.withColumn("root", F.col("part")).drop("part"))
+
+
 def _link_with_hub(percent: int):
     """Whether each full set is similar to the hub of its group."""
 
@@ -414,7 +470,8 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
         .mapInArrow(_token_groups(percent), "a long, b long")
     )
     clusters = materialize(components(candidates), "candidate-groups")
-    wanted = clusters.join(members.select("node", "row", "size"), "node")
+    # stored, so that Spark knows how small it is and need not shuffle the texts
+    wanted = materialize(clusters.join(members.select("node", "row", "size"), "node"), "candidates")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -424,7 +481,7 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
     sets = texts.join(wanted, "row").select("row", "text", "root", "node", "size")
     sets = materialize(sets.mapInArrow(full_sets, "root long, node long, size long, members binary"), "full-sets")
-    links = _links(sets, members, percent)
+    links = _links(_taken_apart(sets, percent), members, percent)
     linked = components(links)
     ids = documents.select(key, "doc_id").join(described.select("row", "size", "node").distinct(), "row")
     grouped = ids.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))

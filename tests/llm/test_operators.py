@@ -425,3 +425,30 @@ def test_no_statement_lacks_a_telling_word():
         pairs = licenses._pairs(statement)
         without = [p for p in pairs if not licenses.re.search(licenses.TELLING, p)]
         assert len(without) < licenses.CONFIRMED * len(pairs)
+
+
+def test_unrelated_texts_of_a_large_group_are_taken_apart(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 10)
+    # made-up n-gram fingerprints: all sets share a passage, sets 0 and 1 differ in a tenth of theirs
+    random = np.random.default_rng(5)
+    sets = [random.integers(0, 2**64, 1000, dtype=np.uint64) for _ in range(40)]
+    for s in sets[1:]:
+        s[:10] = sets[0][:10]
+    sets[1][:950] = sets[0][:950]
+    rows = [(7, node, len(s), np.sort(s).tobytes()) for node, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "root long, node long, size long, members binary")
+    apart = jaccard._taken_apart(table, 85).select("root", "node").collect()
+    assert sorted(map(tuple, apart)) == [(0, 0), (0, 1)]
+
+
+def test_similar_sets_have_a_signature_in_common():
+    random = np.random.default_rng(6)
+    for percent in (50, 80, 85, 95):
+        for size in np.exp(random.uniform(0, 8, 300)).astype(int):
+            a = random.integers(0, 2**64, size, dtype=np.uint64)
+            lacking = int(random.integers(0, size * (100 - percent) // 100 + 1))
+            added = size * (100 - percent) // percent - lacking * 100 // percent
+            b = np.concatenate([a[lacking:], random.integers(0, 2**64, max(added, 0), dtype=np.uint64)])
+            if jaccard.similar(size - lacking, len(a), len(b), percent):
+                found = [jaccard.signatures(np.sort(s), percent) for s in (a, b)]
+                assert len(np.intersect1d(*found))
