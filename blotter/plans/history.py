@@ -17,21 +17,19 @@ def complaint_history(deliveries: DataFrame) -> DataFrame:
     ``valid_to`` the one that ended it, NULL if none did. A row that comes back
     after it ended has one row per stay.
     """
-    versions = deliveries.select(*schema.COLUMNS, "delivery").distinct()
-    # the deliveries that speak of a complaint, in order; copies are gone by now
-    turns = versions.select("CMPLNT_NUM", "delivery").distinct().selectExpr(
-        "CMPLNT_NUM",
-        "delivery",
-        "row_number() OVER (PARTITION BY CMPLNT_NUM ORDER BY delivery) AS turn",
-        "lead(delivery) OVER (PARTITION BY CMPLNT_NUM ORDER BY delivery) AS following",
+    # all that follows looks at one complaint at a time, so the rows are shuffled only once
+    versions = deliveries.select(*schema.COLUMNS, "delivery").repartition("CMPLNT_NUM").distinct()
+    # among the deliveries that speak of a row's complaint: its own, counted back from the last, and the next one
+    turns = versions.selectExpr(
+        "*",
+        "dense_rank() OVER (PARTITION BY CMPLNT_NUM ORDER BY delivery DESC) AS turn",
+        "min(delivery) OVER (PARTITION BY CMPLNT_NUM ORDER BY delivery DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS following",
     )
     columns = ", ".join(schema.COLUMNS)
-    stays = versions.join(turns, ["CMPLNT_NUM", "delivery"]).selectExpr(
-        "*", f"turn - row_number() OVER (PARTITION BY {columns} ORDER BY turn) AS stay"
-    )
+    stays = turns.selectExpr("*", f"turn - row_number() OVER (PARTITION BY {columns} ORDER BY turn) AS stay")
     return (
         stays.groupBy(*schema.COLUMNS, "stay")
-        .agg(F.min("delivery").alias("valid_from"), F.max_by("following", "turn").alias("valid_to"))
+        .agg(F.min("delivery").alias("valid_from"), F.min_by("following", "turn").alias("valid_to"))
         .drop("stay")
     )
 

@@ -75,3 +75,10 @@ def test_history(spark):
         expected = {(n, level) for n, level, d in rows if latest.get(n) == d}
         state = [tuple(r) for r in history.as_of(kept, delivery).select("CMPLNT_NUM", "LAW_CAT_CD").collect()]
         assert set(state) == expected and len(state) == len(expected)
+
+
+def test_history_shuffles_its_rows_once(spark):
+    rows = spark.createDataFrame([], schema.CLEAN_SCHEMA).withColumn("delivery", F.lit(1))
+    rows = rows.unionByName(spark.range(9).selectExpr("id AS CMPLNT_NUM", "1 AS delivery"), allowMissingColumns=True)
+    plan = history.complaint_history(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
