@@ -159,3 +159,12 @@ def test_pipeline_outputs_match_jobs(spark, small_root):
     expected = reports.complaints_by_offense(spark, small_root)
     assert sorted(map(tuple, by_offense.collect())) == sorted(map(tuple, expected.collect()))
     assert [r["step"] for r in sorted(summary.values(), key=lambda r: r["step"])] == list(range(1, len(summary) + 1))
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 10)
+    df = _raw(spark, [_row(CMPLNT_NUM=str(i), PD_DESC="a\nb") for i in range(35)]).coalesce(1)
+    files.write_csv(df, f"{tmp_path}/csv")
+    back = files.read_csv(spark, f"{tmp_path}/csv", schema.RAW_SCHEMA, multi_line=True)
+    assert len(back.inputFiles()) == 4
+    assert sorted(int(r[0]) for r in back.select("CMPLNT_NUM").collect()) == list(range(35))
