@@ -44,6 +44,8 @@ BLOCK_NGRAMS = 4_000_000
 #: N-grams by which a large group's most typical set is chosen.
 TYPICAL = 32
 LEAF = 32
+#: Bits that tell which rows are wanted, 4 MB for any number of rows.
+ROW_BITS = 1 << 25
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -433,6 +435,20 @@ def _links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return _dealt_apart(rest).groupBy("root", "cell").applyInArrow(_compare(percent), "a long, b long").unionByName(near_hub)
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``texts`` whose row is in ``wanted``, and a few others.
+
+    Every task gets a bitmap of the wanted rows' fingerprints, so that a join by
+    row needn't shuffle the texts it leaves out.
+    """
+    place = F.pmod("row", F.lit(ROW_BITS))
+    bucket, bit = F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit")
+    marked = wanted.select(bucket, bit).groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("marked"))
+    is_marked = F.expr("shiftright(int(conv(hex(substring(marked, int(bit div 8) + 1, 1)), 16, 10)), int(bit % 8)) % 2 = 1")
+    placed = texts.select("*", bucket, bit)
+    return placed.join(F.broadcast(marked), (placed["bucket"] == marked["bucket"]) & is_marked, "left_semi").select(*texts.columns)
+
+
 def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Every document's group, stored: row (a number per distinct doc_id and text), doc_id, size, and root, the group."""
     key = F.xxhash64("doc_id", "text").alias("row")
@@ -479,7 +495,7 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
             sets = [values[a:b].tobytes() for a, b in zip(first, first[1:])]
             yield pa.record_batch([*batch.columns[2:], pa.array(sets, pa.binary())], names=["root", "node", "size", "members"])
 
-    sets = texts.join(wanted, "row").select("row", "text", "root", "node", "size")
+    sets = _likely(texts, wanted).join(wanted, "row").select("row", "text", "root", "node", "size")
     sets = materialize(sets.mapInArrow(full_sets, "root long, node long, size long, members binary"), "full-sets")
     links = _links(_taken_apart(sets, percent), members, percent)
     linked = components(links)

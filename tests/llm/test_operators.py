@@ -452,3 +452,11 @@ def test_similar_sets_have_a_signature_in_common():
             if jaccard.similar(size - lacking, len(a), len(b), percent):
                 found = [jaccard.signatures(np.sort(s), percent) for s in (a, b)]
                 assert len(np.intersect1d(*found))
+
+
+def test_texts_that_are_not_wanted_are_left_out_before_the_join(spark):
+    texts = spark.range(50_000).selectExpr("xxhash64(id) AS row", "CAST(id AS STRING) AS text")
+    wanted = texts.where("text % 100 = 0").select("row")
+    kept = {r.text for r in jaccard._likely(texts, wanted).collect()}
+    assert kept >= {str(i) for i in range(0, 50_000, 100)}
+    assert len(kept) < 600
