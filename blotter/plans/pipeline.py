@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from blotter import schema
 from blotter.operators import quality, summaries
 from blotter.plans import cleaning, findings, hotspots, labels, patrol, relations, reports, storage
-from blotter.session import intermediates, run_dir
+from blotter.session import compiled_methods, intermediates, run_dir
 from blotter.sources import files, side_files, tables
 
 # The columns that most reports count by; the table of counts has one row per combination.
@@ -229,10 +229,11 @@ def run_analysis_reports(
         ("clean", f"{out}/clean"),
         ("counts", f"{out}/counts"),
     ]
-    files.write_parquet(quality.mark(raw, cleaning.RULES), f"{out}/marked")
-    files.write_single_csv(quality.profile(raw, cleaning.RULES), f"{out}/profile_columns")
-    files.write_parquet(quality.rejected(raw, cleaning.RULES, schema.REQUIRED), f"{out}/rejected")
-    storage.store_clean_by_year(cleaning.clean_frame(spark, root), f"{out}/clean")
+    with compiled_methods(spark):
+        files.write_parquet(quality.mark(raw, cleaning.RULES), f"{out}/marked")
+        files.write_single_csv(quality.profile(raw, cleaning.RULES), f"{out}/profile_columns")
+        files.write_parquet(quality.rejected(raw, cleaning.RULES, schema.REQUIRED), f"{out}/rejected")
+        storage.store_clean_by_year(cleaning.clean_frame(spark, root), f"{out}/clean")
     clean = storage.read_clean_by_year(spark, f"{out}/clean")
     files.write_parquet(table_of_counts(clean), f"{out}/counts")
 

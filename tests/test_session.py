@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from blotter.session import intermediates, materialize
+from blotter.plans import pipeline
+from blotter.session import HUGE_METHOD, compiled_methods, intermediates, materialize
 
 
 def _folder(df):
@@ -33,3 +34,31 @@ def test_intermediates_go_after_an_error(spark):
         folder = _folder(materialize(spark.range(2)))
         raise ValueError
     assert not os.path.exists(folder)
+
+
+@pytest.fixture
+def plain_session(spark):
+    """A session with Spark's own limit for generated methods."""
+    session = spark.newSession()
+    session.conf.set(HUGE_METHOD[0], "65535")
+    return session
+
+
+def test_a_session_gets_its_method_limit_back(plain_session):
+    with pytest.raises(KeyError), compiled_methods(plain_session):
+        assert plain_session.conf.get(HUGE_METHOD[0]) == HUGE_METHOD[1]
+        raise KeyError
+    assert plain_session.conf.get(HUGE_METHOD[0]) == "65535"
+
+
+def test_the_report_run_cleans_with_compiled_methods(plain_session, odd_root, tmp_path, monkeypatch):
+    found = []
+
+    def store(clean, path):
+        found.append(clean.sparkSession.conf.get(HUGE_METHOD[0]))
+        raise InterruptedError
+
+    monkeypatch.setattr(pipeline.storage, "store_clean_by_year", store)
+    with pytest.raises(InterruptedError):
+        pipeline.run_analysis_reports(plain_session, odd_root, str(tmp_path))
+    assert found == [HUGE_METHOD[1]]
