@@ -1,9 +1,11 @@
 """Deliveries that correct earlier complaints: merging them twice, and past states."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter import schema
 from blotter.plans import history
+from blotter.session import HUGE_METHOD
 from blotter.streaming import deliveries
 
 
@@ -82,3 +84,17 @@ def test_history_shuffles_its_rows_once(spark):
     rows = rows.unionByName(spark.range(9).selectExpr("id AS CMPLNT_NUM", "1 AS delivery"), allowMissingColumns=True)
     plan = history.complaint_history(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_deliveries_are_cleaned_with_compiled_methods(spark, tmp_path, monkeypatch):
+    session, found = spark.newSession(), []
+    session.conf.set(HUGE_METHOD[0], "65535")
+
+    def store(rows, name):
+        found.append(rows.sparkSession.conf.get(HUGE_METHOD[0]))
+        raise InterruptedError
+
+    monkeypatch.setattr(deliveries, "materialize", store)
+    with pytest.raises(InterruptedError):
+        deliveries.merge_batch(raw(session, [("d1", "1", "01/02/2010", "FELONY")]), 0, str(tmp_path))
+    assert found == [HUGE_METHOD[1]]
